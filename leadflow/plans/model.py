@@ -239,6 +239,10 @@ class FunnelModel:
     def lead_platform_mix(self) -> DataFrame:
         return reports.lead_platform_mix(self.lead_rows)
 
+    @cached_property
+    def campaign_lead_attribution(self) -> DataFrame:
+        return reports.campaign_lead_attribution(self.leads, self.google_campaign_daily, self.meta_metrics, self.rules)
+
     # --- audits ---
     @cached_property
     def unmapped_postal_codes(self) -> DataFrame:

@@ -259,3 +259,60 @@ def lead_platform_mix(lead_rows_with_platform: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("leads"),
         _count(F.col("is_qualified")).alias("qualified"),
     )
+
+
+def campaign_lead_attribution(lead_table: DataFrame, google_daily: DataFrame, meta_rows: DataFrame,
+                              rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+    """Ad cost, leads and wins per ad campaign.
+
+    CRM deals carry the campaign id the marketing tool recorded (the first
+    of its ids). Both platforms' campaigns are summed per campaign id, the
+    leads are counted per campaign id, and the two sides meet in a full
+    outer join, so campaigns with spend but no leads and leads whose
+    campaign id no platform reports both stay visible (``platform`` NULL for
+    the latter). Both sides are aggregated before the join, so it joins one
+    row per campaign.
+    """
+    from leadflow.operators.relational import asc, first_per_key
+
+    google = google_daily.groupBy("campaign_id").agg(
+        F.min("campaign_name").alias("campaign_name"),
+        F.sum(to_fixed("cost_stats")).alias("_cost"),
+        F.sum("clicks").alias("clicks"),
+    ).select(F.lit(rules.google_platform).alias("platform"), "campaign_id", "campaign_name", "_cost", "clicks")
+    meta_named = first_per_key(
+        meta_rows.select("campaign_id", "campaign_name").where(F.col("campaign_id").isNotNull()),
+        ["campaign_id"], [asc("campaign_name")],
+    )
+    meta = meta_rows.groupBy("campaign_id").agg(
+        F.sum(to_fixed("cost")).alias("_cost"), F.sum("clicks").alias("clicks")
+    ).join(meta_named, "campaign_id", "left").select(
+        F.lit(rules.meta_platform).alias("platform"), "campaign_id", "campaign_name", "_cost", "clicks"
+    )
+    spend = google.unionByName(meta)
+    won = is_won(rules)
+    crm_side = lead_table.where(F.col("campaign_id").isNotNull() & (F.col("campaign_id") != "")).groupBy(
+        "campaign_id"
+    ).agg(
+        F.count(F.lit(1)).alias("leads"),
+        _count(F.col("is_qualified")).alias("qualified_leads"),
+        _count(is_scheduled(rules)).alias("scheduled_visits"),
+        _count(won).alias("won_deals"),
+        F.sum(F.when(won, to_fixed("total_amount"))).alias("_amount"),
+    )
+    out = spend.join(crm_side, "campaign_id", "full")
+    cost = F.coalesce(from_fixed("_cost"), F.lit(0.0))
+    n = F.coalesce(F.col("leads"), F.lit(0)).cast("long")
+    return out.select(
+        "platform",
+        "campaign_id",
+        "campaign_name",
+        cost.alias("cost"),
+        F.coalesce(F.col("clicks"), F.lit(0)).cast("long").alias("clicks"),
+        n.alias("leads"),
+        F.coalesce(F.col("qualified_leads"), F.lit(0)).cast("long").alias("qualified_leads"),
+        F.coalesce(F.col("scheduled_visits"), F.lit(0)).cast("long").alias("scheduled_visits"),
+        F.coalesce(F.col("won_deals"), F.lit(0)).cast("long").alias("won_deals"),
+        F.coalesce(from_fixed("_amount"), F.lit(0.0)).alias("won_amount"),
+        safe_ratio(cost, n).alias("cost_per_lead"),
+    )
