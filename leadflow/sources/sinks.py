@@ -10,6 +10,7 @@ Old runs are left in place for the owner of the folder to expire.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -17,9 +18,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-COMMIT_SCHEMA = StructType.fromDDL("run_id STRING, table_name STRING, path STRING, committed_at TIMESTAMP")
+COMMIT_SCHEMA = StructType([
+    StructField("run_id", StringType()), StructField("table_name", StringType()),
+    StructField("path", StringType()), StructField("committed_at", TimestampType()),
+    StructField("schema_json", StringType()),
+])
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -81,7 +86,7 @@ class TableRun:
 
     def commit(self) -> None:
         now = datetime.now(timezone.utc)
-        rows = [(self.run_id, n, p, now) for n, p in self.written.items()]
+        rows = [(self.run_id, n, p, now, self.schemas[n].json()) for n, p in self.written.items()]
         self.store.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.store.commits_path
         )
@@ -106,22 +111,28 @@ class TableStore:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
-    def current_path(self, name: str) -> str:
-        """Path of ``name`` in the newest committed run."""
+    def _latest(self, name: str):
         latest = (
             self.commits()
             .where(F.col("table_name") == name)
             .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
-            .select("path")
+            .select("path", "schema_json")
             .limit(1)
             .collect()
         )
         if not latest:
             raise KeyError(f"no committed table {name} in {self.root}")
-        return latest[0]["path"]
+        return latest[0]
+
+    def current_path(self, name: str) -> str:
+        """Path of ``name`` in the newest committed run."""
+        return self._latest(name)["path"]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.current_path(name))
+        """The newest committed version of ``name``, with the columns and types it was written with."""
+        row = self._latest(name)
+        schema = StructType.fromJson(json.loads(row["schema_json"]))
+        return self.spark.read.schema(schema).parquet(row["path"]).select(*schema.fieldNames())
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
