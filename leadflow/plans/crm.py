@@ -88,10 +88,9 @@ def lead_rows(
     the contact side is shuffled for the join.
     """
     candidates = (
-        deal_rows(crm_deals, crm_deal_fields, rules)
+        deal_rows(crm_deals, crm_deal_fields, rules, rules.lead_pipelines)
         .where(
-            F.col("funnel_id").isin(*rules.lead_pipelines)
-            & F.col("contact_key").isNotNull()
+            F.col("contact_key").isNotNull()
             & (F.col("source_id") != rules.upsell_source)
         )
         .withColumn("is_qualified", is_qualified(rules))
@@ -157,9 +156,8 @@ def upsell_deals(crm_contacts: DataFrame, crm_deals: DataFrame, crm_deal_fields:
     to makes one hot key; adaptive execution splits that skewed partition of
     the deal side (``spark.sql.adaptive.skewJoin.enabled``).
     """
-    ups = deal_rows(crm_deals, crm_deal_fields, rules).where(
-        F.col("funnel_id").isin(*rules.lead_pipelines)
-        & F.col("contact_key").isNotNull()
+    ups = deal_rows(crm_deals, crm_deal_fields, rules, rules.lead_pipelines).where(
+        F.col("contact_key").isNotNull()
         & (F.col("source_id") == rules.upsell_source)
     ).drop("contact_id")
     contacts = contact_rows(crm_contacts)

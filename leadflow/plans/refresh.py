@@ -44,9 +44,14 @@ AD_OUTPUTS = ["google_campaign_daily", "google_geo_metrics", "meta_metrics", "ad
 CRM_MARTS = list(FACT_LAYOUT) + ["funnel_by_cohort", "funnel_by_event_date"]
 
 
+# Outputs with one row per day (and channel): size bounded by the calendar, one folder per day.
+DAILY_OUTPUTS = {"ad_cost_by_channel"}
+
+
 def _write(run: TableRun, model: FunnelModel, name: str) -> None:
     part, order = MART_LAYOUT.get(name, (None, ()))
-    run.write(name, getattr(model, name), part, order)
+    writers = run.store.spark.sparkContext.defaultParallelism if name in DAILY_OUTPUTS else None
+    run.write(name, getattr(model, name), part, order, writers)
 
 
 def _store_leads(run: TableRun, model: FunnelModel) -> FunnelModel:

@@ -6,7 +6,7 @@ repeated rows stay, because later steps define what a repeat means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import (
@@ -58,14 +58,25 @@ def kept_deals(crm_deals: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> Data
     return crm_deals.where(~is_test_title("title", rules.test_title_pattern))
 
 
-def deal_rows(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+def in_pipelines(pipelines: tuple[str, ...]) -> Column:
+    """Pipeline filter on the raw numeric column, so Parquet can skip row groups."""
+    if all(p.isdigit() for p in pipelines):
+        return F.col("category_id").isin(*[int(p) for p in pipelines])
+    return id_string("category_id").isin(*pipelines)
+
+
+def deal_rows(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRules = DEFAULT_RULES,
+              pipelines: tuple[str, ...] | None = None) -> DataFrame:
     """``clean_deals`` plus the numeric contact id as ``contact_key``.
 
     The custom fields join on the raw numeric deal id, which hashes faster
-    than its text form; it is a shuffle join, since the fields table grows
-    with the deals and is never broadcast.
+    than its text form. Spark broadcasts the fields only while their
+    estimated size is under the broadcast threshold; at scale, where they
+    grow with the deals, it is a shuffle join. ``pipelines`` keeps only deals
+    of those pipelines, filtered before the join.
     """
-    d = kept_deals(crm_deals, rules).select(
+    deals = crm_deals if pipelines is None else crm_deals.where(in_pipelines(pipelines))
+    d = kept_deals(deals, rules).select(
         F.col("id").alias("_deal_key"),
         id_string("id").alias("deal_id"),
         id_string("assigned_by_id").alias("comercial_id"),

@@ -38,6 +38,7 @@ def write_table(
     path: str,
     partition_by: str | None = None,
     order_by: Sequence[str] = (),
+    writers: int | None = None,
 ) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what is there.
 
@@ -46,10 +47,17 @@ def write_table(
     tasks and merges small ones, so files stay evenly sized. Rows are then
     sorted within each task by the partition and ``order_by`` columns, which
     lets readers skip row groups on those columns.
+
+    ``writers`` fixes the number of writing tasks instead. It suits a table
+    whose size is bounded by the calendar rather than the data (a row per day
+    and channel) but which has many partition folders: adaptive execution
+    would merge it into one task that writes every folder in turn.
     """
     out = df
     keys = [k for k in [partition_by, *order_by] if k]
-    if partition_by:
+    if partition_by and writers:
+        out = out.repartition(writers, partition_by)
+    elif partition_by:
         out = out.hint("rebalance", partition_by)
     if keys:
         out = out.sortWithinPartitions(*keys)
@@ -72,9 +80,9 @@ class TableRun:
         return f"{self.store.root}/runs/{self.run_id}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: str | None = None,
-              order_by: Sequence[str] = ()) -> str:
+              order_by: Sequence[str] = (), writers: int | None = None) -> str:
         p = self.path(name)
-        write_table(df, p, partition_by, order_by)
+        write_table(df, p, partition_by, order_by, writers)
         self.written[name] = p
         self.schemas[name] = df.schema
         return p
