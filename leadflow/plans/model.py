@@ -241,7 +241,9 @@ class FunnelModel:
 
     @cached_property
     def campaign_lead_attribution(self) -> DataFrame:
-        return reports.campaign_lead_attribution(self.leads, self.google_campaign_daily, self.meta_metrics, self.rules)
+        return reports.campaign_lead_attribution(
+            self.leads, self.google_campaign_daily, self.clean_meta_regional, self.rules
+        )
 
     # --- audits ---
     @cached_property

@@ -265,6 +265,9 @@ def campaign_lead_attribution(lead_table: DataFrame, google_daily: DataFrame, me
                               rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
     """Ad cost, leads and wins per ad campaign.
 
+    ``meta_rows`` are Meta insights with campaign_id, campaign_name, cost and
+    clicks (the regional staging output keeps the campaign name).
+
     CRM deals carry the campaign id the marketing tool recorded (the first
     of its ids). Both platforms' campaigns are summed per campaign id, the
     leads are counted per campaign id, and the two sides meet in a full
