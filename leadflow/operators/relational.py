@@ -125,3 +125,13 @@ def enrich(fact: DataFrame, lookups: Sequence[Lookup], guard_blank_keys: bool =
         dim = lk.table.select(F.col(lk.key).alias(jk), *[F.col(a).alias(n) for a, n in lk.attrs.items()])
         out = out.withColumn(jk, fk).join(dim, jk, "left").drop(jk)
     return out
+
+
+def sort_by_date(df: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Order a whole result by a date column, for presentation and stored files.
+
+    A global sort is a range shuffle; use it on results bounded by the
+    calendar (a row per day or month), not on facts.
+    """
+    c = F.col(column)
+    return df.orderBy(c.desc() if descending else c.asc())

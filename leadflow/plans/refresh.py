@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadflow.operators.relational import sort_by_date
 from leadflow.plans.model import FunnelModel
 from leadflow.sources.seeds import strip_leading_space
 from leadflow.sources.sinks import TableRun, TableStore, publish_view, row_counts
@@ -46,12 +47,17 @@ CRM_MARTS = list(FACT_LAYOUT) + ["funnel_by_cohort", "funnel_by_event_date"]
 
 # Outputs with one row per day (and channel): size bounded by the calendar, one folder per day.
 DAILY_OUTPUTS = {"ad_cost_by_channel"}
+# Calendar-sized outputs stored in date order: (column, descending).
+SORTED_OUTPUTS = {"ad_cost_daily": ("date", False), "cost_per_scheduled_visit": ("month", True)}
 
 
 def _write(run: TableRun, model: FunnelModel, name: str) -> None:
     part, order = MART_LAYOUT.get(name, (None, ()))
     writers = run.store.spark.sparkContext.defaultParallelism if name in DAILY_OUTPUTS else None
-    run.write(name, getattr(model, name), part, order, writers)
+    df = getattr(model, name)
+    if name in SORTED_OUTPUTS:
+        df = sort_by_date(df, *SORTED_OUTPUTS[name])
+    run.write(name, df, part, order, writers)
 
 
 def _store_leads(run: TableRun, model: FunnelModel) -> FunnelModel:

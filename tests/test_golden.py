@@ -19,6 +19,7 @@ def D(m, d):
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # Contacts, deals, reps and costs below are made up for the test.
     contacts = [(1, ts(1, 10, 9)), (2, ts(1, 15)), (3, ts(1, 20)), (4, ts(2, 5)), (5, ts(2, 6)), (6, ts(2, 7))]
     deals = [
         # id, title, rep, contact, pipeline, stage, created, closed, source, amount

@@ -52,6 +52,7 @@ def test_campaign_attribution_against_recount(spark, data_dir):
 
 def test_seed_csv_keeps_codes_as_text(spark, tmp_path):
     path = tmp_path / "dim_sales_rep.csv"
+    # Rep names made up for the test.
     path.write_text('comercial_id,comercial_name\n"01", "Añá B"\n 7,Rep Siete\n', encoding="utf-8")
     df = strip_leading_space(read_seed_csv(spark, str(path), LOOKUP_SCHEMAS["dim_sales_rep"]))
     assert sorted(map(tuple, df.collect())) == [("01", "Añá B"), ("7", "Rep Siete")]
@@ -63,3 +64,29 @@ def test_upsell_monthly_counts_distinct_contacts(spark, data_dir):
     monthly = jobs.upsell_monthly(spark, folder)
     assert monthly.agg(F.sum("upsells")).first()[0] == ups.count()
     assert all(r.contacts <= r.upsells for r in monthly.collect())
+
+
+def test_checks_report_a_broken_law(spark, data_dir):
+    from functools import cached_property
+
+    from leadflow.plans.checks import funnel_invariant_checks
+
+    class Duplicated(FunnelModel):
+        @cached_property
+        def google_campaign_daily(self):
+            daily = FunnelModel.google_campaign_daily.func(self)
+            return daily.unionByName(daily)
+
+    got = {r.check_name: r.holds for r in funnel_invariant_checks(
+        Duplicated(load_inputs(spark, f"{data_dir}/odd"))).collect()}
+    assert got["google_daily_unique"] is False
+    assert all(v for k, v in got.items() if k != "google_daily_unique")
+
+
+def test_stored_daily_cost_is_in_date_order(spark, data_dir, tmp_path):
+    from leadflow.sources.sinks import TableStore
+
+    jobs.ad_spend_refresh(spark, f"{data_dir}/odd", str(tmp_path))
+    path = TableStore(spark, str(tmp_path)).current_path("ad_cost_daily")
+    dates = [r.date for r in spark.read.parquet(path).collect()]
+    assert dates == sorted(dates)
