@@ -239,6 +239,10 @@ class FunnelModel:
     def lead_platform_mix(self) -> DataFrame:
         return reports.lead_platform_mix(self.lead_rows)
 
+    @cached_property
+    def visit_lead_time_monthly(self) -> DataFrame:
+        return reports.visit_lead_time_monthly(self.leads, self.rules)
+
     @cached_property
     def campaign_lead_attribution(self) -> DataFrame:
         return reports.campaign_lead_attribution(

@@ -433,6 +433,14 @@ SELECT {_month('date_create_contact')} AS month, source_platform, CAST(count(*)
        CAST(count(*) FILTER (WHERE is_qualified) AS BIGINT) AS qualified
 FROM lead_rows GROUP BY 1, 2"""
 
+STEPS["visit_lead_time_monthly"] = """
+SELECT date_month_create_contact AS month, CAST(count(*) AS BIGINT) AS scheduled_visits,
+       CAST(sum(date_diff('day', date_create_contact, date_first_visit)) AS DOUBLE) / count(*) AS avg_days_to_visit,
+       CAST(max(date_diff('day', date_create_contact, date_first_visit)) AS BIGINT) AS max_days_to_visit,
+       CAST(count(*) FILTER (WHERE date_diff('day', date_create_contact, date_first_visit) <= 7) AS DOUBLE)
+         / count(*) AS share_within_week
+FROM scheduled_visit_facts GROUP BY 1"""
+
 STEPS["calendar_days"] = f"""
 SELECT CAST(d AS DATE) AS date, {_week('CAST(d AS DATE)')} AS date_week, {_month('CAST(d AS DATE)')} AS date_month
 FROM (SELECT min(x) AS lo, max(x) AS hi FROM (
@@ -545,7 +553,7 @@ _DEPENDS = {
     "funnel_by_region_month": ["lead_facts", "qualified_lead_facts", "scheduled_visit_facts",
                                "completed_visit_facts", "won_deal_facts"],
     "cost_per_scheduled_visit_by_channel": ["ad_cost_by_channel", "scheduled_visit_facts"],
-    "upsell_monthly": ["upsell_deals"], "lead_platform_mix": ["lead_rows"],
+    "upsell_monthly": ["upsell_deals"], "visit_lead_time_monthly": ["scheduled_visit_facts"], "lead_platform_mix": ["lead_rows"],
     "stage_changes_daily": ["clean_stage_history"], "deal_stage_first_dates": ["clean_stage_history"],
     "unmapped_postal_codes": ["lead_facts"], "unknown_deal_codes": ["stage_lookup", "channel_lookup"],
     "staging_counts": _STAGING, "crm_counts": _CRM, "ad_counts": _ADS, "all_counts": _ALL,
@@ -583,7 +591,7 @@ _QUERY_STEPS = {
         "deal_stage_first_dates", "unmapped_postal_codes", "unknown_deal_codes", "repeated_contacts",
         "unmatched_google_spend", "test_deals_excluded", "lead_platform_mix", "funnel_by_channel_month",
         "funnel_by_region_month", "cohort_conversion_rates", "top_sales_reps_monthly",
-        "cost_per_scheduled_visit_by_channel", "upsell_monthly",
+        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly",
     ]},
     "full_refresh": "all_counts",
     "staging_refresh": "staging_counts",

@@ -319,3 +319,22 @@ def campaign_lead_attribution(lead_table: DataFrame, google_daily: DataFrame, me
         F.coalesce(from_fixed("_amount"), F.lit(0.0)).alias("won_amount"),
         safe_ratio(cost, n).alias("cost_per_lead"),
     )
+
+
+def visit_lead_time_monthly(lead_table: DataFrame, rules: FunnelRules = DEFAULT_RULES,
+                            quick_days: int = 7) -> DataFrame:
+    """How fast visits are booked: per contact-creation month, the scheduled visits,
+    the average and longest wait in days from contact creation to the visit date
+    (after its fallback to the deal's creation), and the share booked within
+    ``quick_days`` days. A visit dated before the contact counts with a negative wait.
+    """
+    visits = lead_table.where(is_scheduled(rules)).select(
+        month_start("date_create_contact").alias("month"),
+        F.datediff(visit_date(), F.col("date_create_contact")).alias("wait"),
+    )
+    return visits.groupBy("month").agg(
+        F.count(F.lit(1)).alias("scheduled_visits"),
+        (F.sum("wait").cast("double") / F.count(F.lit(1))).alias("avg_days_to_visit"),
+        F.max("wait").cast("long").alias("max_days_to_visit"),
+        (F.count_if(F.col("wait") <= quick_days).cast("double") / F.count(F.lit(1))).alias("share_within_week"),
+    )
