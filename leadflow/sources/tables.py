@@ -42,9 +42,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def source_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw export or lookup from ``folder`` by its logical name."""
+    """Read one raw export or lookup from ``folder`` by its logical name.
+
+    The reader gets the declared schema, so Spark infers nothing from file
+    footers; a file column whose stored type cannot be read as the declared
+    type fails the job.
+    """
     schema = RAW_SCHEMAS.get(name) or LOOKUP_SCHEMAS[name]
-    return conform(spark.read.parquet(table_path(folder, name)), schema)
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 class Inputs:
@@ -52,7 +57,8 @@ class Inputs:
 
     Tables are scanned lazily on first use, so a job lists only the files it
     reads. Frames passed as keywords replace the scans, which lets callers and
-    tests feed their own DataFrames.
+    tests feed their own DataFrames; they are brought to the declared columns
+    and types with strict casts.
     """
 
     def __init__(self, spark: SparkSession | None = None, folder: str | None = None, **frames: DataFrame):
@@ -61,7 +67,7 @@ class Inputs:
             raise ValueError(f"unknown inputs: {sorted(unknown)}")
         self._spark = spark
         self._folder = folder
-        self._frames = dict(frames)
+        self._frames = {n: conform(df, ALL_SCHEMAS[n]) for n, df in frames.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in ALL_SCHEMAS:
