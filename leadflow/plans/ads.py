@@ -109,10 +109,14 @@ def meta_region_monthly(meta_insights: DataFrame, rules: FunnelRules = DEFAULT_R
     )
 
 
-def _channel_cost_fixed(
+def channel_cost_rows(
     google_campaign_stats: DataFrame, google_campaigns: DataFrame, meta_insights: DataFrame, rules: FunnelRules
 ) -> DataFrame:
-    """Both platforms' cost rows as (date, channel, cost in micros), stacked."""
+    """Both platforms' cost rows as (date, channel, _fixed), stacked.
+
+    ``_fixed`` is the cost in whole micro-units; Google rows are already
+    summed per (day, campaign). Every cost report aggregates these rows.
+    """
     google = _google_daily_raw(google_campaign_stats).join(
         campaign_descriptors(google_campaigns).select("campaign_id", "channel"), "campaign_id", "inner"
     ).select("date", "channel", F.col("_cost_micros").alias("_fixed"))
@@ -127,7 +131,7 @@ def ad_cost_by_channel(
     rules: FunnelRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Daily cost per channel over both platforms, with week and month."""
-    daily = _channel_cost_fixed(google_campaign_stats, google_campaigns, meta_insights, rules).groupBy(
+    daily = channel_cost_rows(google_campaign_stats, google_campaigns, meta_insights, rules).groupBy(
         "date", "channel"
     ).agg(F.sum("_fixed").alias("_fixed"))
     return daily.select(

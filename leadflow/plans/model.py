@@ -122,7 +122,7 @@ class FunnelModel:
     @cached_property
     def channel_cost_fixed(self) -> DataFrame:
         i = self.inputs
-        return ads._channel_cost_fixed(i.google_campaign_stats, i.google_campaigns, i.meta_insights, self.rules)
+        return ads.channel_cost_rows(i.google_campaign_stats, i.google_campaigns, i.meta_insights, self.rules)
 
     @cached_property
     def ad_cost_by_channel(self) -> DataFrame:

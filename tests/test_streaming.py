@@ -5,7 +5,6 @@ import shutil
 from pyspark.sql import functions as F
 
 from leadflow.streaming.daily import ad_cost_daily_stream, stage_changes_daily_stream
-from leadflow.schemas import RAW_SCHEMAS
 from leadflow import jobs
 
 
