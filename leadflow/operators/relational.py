@@ -135,3 +135,18 @@ def sort_by_date(df: DataFrame, column: str, descending: bool = False) -> DataFr
     """
     c = F.col(column)
     return df.orderBy(c.desc() if descending else c.asc())
+
+
+def left_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left outer join written as an inner join plus the unmatched left rows.
+
+    Adaptive execution can split a skewed key on either side of an inner
+    join, but only on the preserved side of an outer join. When the right
+    side may repeat one key a very large number of times (copies of one
+    record), this form lets the hot key be split across tasks. Both joins
+    read the same shuffled inputs.
+    """
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+    matched = left.join(right, key, "inner")
+    unmatched = left.join(right.select(key), key, "left_anti").select("*", *missing)
+    return matched.unionByName(unmatched)

@@ -82,13 +82,15 @@ def lead_rows(
 ) -> DataFrame:
     """Leads with the chosen deal's ``source_platform`` carried along.
 
-    The choice of one deal per (contact, creation day) is a grouped top-1,
-    so it is pre-aggregated on the map side; the result is hash-partitioned
+    Within one deal only the custom fields differ between its rows, and they
+    come after every deal column in the tie order, so the fields are first
+    reduced to one row per deal. The choice of one deal per (contact,
+    creation day) is a grouped top-1, so it is pre-aggregated on the map side; the result is hash-partitioned
     on (contact, day), which is also the join key to the contacts, so only
     the contact side is shuffled for the join.
     """
     candidates = (
-        deal_rows(crm_deals, crm_deal_fields, rules, rules.lead_pipelines)
+        deal_rows(crm_deals, crm_deal_fields, rules, rules.lead_pipelines, first_fields_only=True)
         .where(
             F.col("contact_key").isNotNull()
             & (F.col("source_id") != rules.upsell_source)

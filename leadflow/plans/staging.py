@@ -24,7 +24,7 @@ from leadflow.functions.columns import (
     week_start,
     zero_fill,
 )
-from leadflow.operators.relational import asc, first_per_key
+from leadflow.operators.relational import asc, first_per_key, left_join_splittable
 from leadflow.rules import DEFAULT_RULES, FunnelRules
 
 DEAL_COLUMNS = [
@@ -65,15 +65,23 @@ def in_pipelines(pipelines: tuple[str, ...]) -> Column:
     return id_string("category_id").isin(*pipelines)
 
 
+# Custom-field columns in the order that picks one fields row of a deal.
+FIELD_ORDER = ["date_first_visit", "id_marketing_ghl", "campaign_name", "campaign_id", "canal_ghl"]
+
+
 def deal_rows(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRules = DEFAULT_RULES,
-              pipelines: tuple[str, ...] | None = None) -> DataFrame:
+              pipelines: tuple[str, ...] | None = None, first_fields_only: bool = False) -> DataFrame:
     """``clean_deals`` plus the numeric contact id as ``contact_key``.
 
     The custom fields join on the raw numeric deal id, which hashes faster
     than its text form. Spark broadcasts the fields only while their
     estimated size is under the broadcast threshold; at scale, where they
-    grow with the deals, it is a shuffle join. ``pipelines`` keeps only deals
-    of those pipelines, filtered before the join.
+    grow with the deals, it is a shuffle join, written so that adaptive
+    execution can split a deal id repeated very many times in the fields.
+    ``pipelines`` keeps only deals of those pipelines, filtered before the
+    join. ``first_fields_only`` keeps one fields row per deal, the first by
+    ``FIELD_ORDER`` (NULLs first), reduced before the join with map-side
+    pre-aggregation; callers that pick one row per deal anyway use it.
     """
     deals = crm_deals if pipelines is None else crm_deals.where(in_pipelines(pipelines))
     d = kept_deals(deals, rules).select(
@@ -98,7 +106,12 @@ def deal_rows(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRul
         blank_to_null("canal_ghl").alias("canal_ghl"),
         attribute_platform("id_marketing_ghl", "canal_ghl", rules).alias("source_platform"),
     )
-    return d.join(cf, "_deal_key", "left").select(*DEAL_COLUMNS, "contact_key")
+    if first_fields_only:
+        cf = first_per_key(cf, ["_deal_key"], [asc(c) for c in FIELD_ORDER])
+        joined = d.join(cf, "_deal_key", "left")
+    else:
+        joined = left_join_splittable(d, cf, "_deal_key")
+    return joined.select(*DEAL_COLUMNS, "contact_key")
 
 
 def clean_deals(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
