@@ -4,7 +4,8 @@ The folder holds one ``<table>.parquet`` per raw export and lookup. Report
 jobs return a lazy DataFrame of the result; refresh and stream jobs write
 their outputs first and return what they wrote. Jobs that store data place
 it under a fresh folder inside the session's checkpoint directory
-(``spark.checkpoint.dir``), the shared location the cluster provides.
+(``spark.checkpoint.dir``), the shared location the cluster provides, or
+inside the session's warehouse directory when no checkpoint directory is set.
 """
 
 from __future__ import annotations
@@ -29,10 +30,8 @@ def model(spark: SparkSession, folder: str) -> FunnelModel:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the session's checkpoint directory."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    """A new folder under the session's checkpoint directory, else under its warehouse directory."""
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/leadflow-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
