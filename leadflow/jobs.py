@@ -193,6 +193,10 @@ def visit_lead_time_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).visit_lead_time_monthly
 
 
+def stage_reach_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return model(spark, folder).stage_reach_by_cohort
+
+
 def funnel_invariant_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each consistency law of the funnel and cost outputs, holding or not."""
     return checks.funnel_invariant_checks(model(spark, folder))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.plans.staging import clean_stage_history
+from leadflow.functions.columns import id_string, month_start, utc_date
+from leadflow.plans.staging import clean_stage_history, kept_deals
+from leadflow.rules import DEFAULT_RULES, FunnelRules
 
 
 def unmapped_postal_codes(lead_fact_table: DataFrame) -> DataFrame:
@@ -59,3 +61,28 @@ def deal_stage_first_dates(crm_stage_history: DataFrame) -> DataFrame:
         F.max("created_time_stage_id").alias("last_date"),
         F.count(F.lit(1)).alias("entries"),
     )
+
+
+def stage_reach_by_cohort(crm_deals: DataFrame, crm_stage_history: DataFrame,
+                          rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+    """Deals that ever entered each stage, by deal-creation month and pipeline.
+
+    Deals carry only their current stage, so the funnels cannot show how many
+    deals passed a stage and moved on; the stage-change log can. Test deals
+    are left out and log rows of unknown deals are ignored. The log is first
+    reduced to one row per (deal, stage), with partial aggregation before the
+    shuffle, so a deal with a huge history costs no more than a deal with one
+    change, and only then joined to the deals.
+    """
+    reached = crm_stage_history.groupBy("deal_id", F.col("stage_id").alias("stage_id_history")).agg(
+        F.count(F.lit(1)).alias("entries")
+    )
+    deals = kept_deals(crm_deals, rules).select(
+        F.col("id").alias("deal_id"),
+        month_start(utc_date("date_create")).alias("month"),
+        id_string("category_id").alias("funnel_id"),
+    )
+    return reached.join(deals, "deal_id", "inner").groupBy("month", "funnel_id", "stage_id_history").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum("entries").alias("entries"),
+    )

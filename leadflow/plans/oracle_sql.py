@@ -441,6 +441,14 @@ SELECT date_month_create_contact AS month, CAST(count(*) AS BIGINT) AS scheduled
          / count(*) AS share_within_week
 FROM scheduled_visit_facts GROUP BY 1"""
 
+STEPS["stage_reach_by_cohort"] = f"""
+SELECT {_month(_utc_date('d.date_create'))} AS month, CAST(d.category_id AS VARCHAR) AS funnel_id,
+       h.stage_id AS stage_id_history, CAST(count(DISTINCT h.deal_id) AS BIGINT) AS deals,
+       CAST(count(*) AS BIGINT) AS entries
+FROM crm_stage_history h JOIN crm_deals d ON h.deal_id = d.id
+WHERE d.title IS NOT NULL AND NOT regexp_matches(d.title, '{TEST_TITLE}')
+GROUP BY 1, 2, 3"""
+
 STEPS["calendar_days"] = f"""
 SELECT CAST(d AS DATE) AS date, {_week('CAST(d AS DATE)')} AS date_week, {_month('CAST(d AS DATE)')} AS date_month
 FROM (SELECT min(x) AS lo, max(x) AS hi FROM (
@@ -591,7 +599,7 @@ _QUERY_STEPS = {
         "deal_stage_first_dates", "unmapped_postal_codes", "unknown_deal_codes", "repeated_contacts",
         "unmatched_google_spend", "test_deals_excluded", "lead_platform_mix", "funnel_by_channel_month",
         "funnel_by_region_month", "cohort_conversion_rates", "top_sales_reps_monthly",
-        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly",
+        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort",
     ]},
     "full_refresh": "all_counts",
     "staging_refresh": "staging_counts",
