@@ -3,7 +3,9 @@
 Both streams aggregate without a watermark: late rows (rows of an earlier
 day that arrive after later days) must still count in their own day, and
 the state is one row per day (per pipeline and stage), bounded by the
-calendar rather than by the data. Each micro-batch emits the complete
+calendar rather than by the data. Files are taken oldest first; by default
+each micro-batch takes every file that has arrived, and ``files_per_trigger``
+caps that for smoother batches. Each micro-batch emits the complete
 result, which ``foreachBatch`` writes over the output table; rewriting the
 whole result makes a replayed batch harmless. The checkpoint keeps source
 offsets and state, so a restart neither loses nor double counts rows.
@@ -43,7 +45,7 @@ def ad_cost_daily_stream(
     checkpoint_path: str,
     rules: FunnelRules = DEFAULT_RULES,
     available_now: bool = True,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps daily Google, Meta and total cost in ``output_path``.
 
@@ -79,7 +81,7 @@ def stage_changes_daily_stream(
     output_path: str,
     checkpoint_path: str,
     available_now: bool = True,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps stage changes per day, pipeline and stage in ``output_path``."""
     changes = _source(spark, stage_history_path, "crm_stage_history", files_per_trigger).select(
