@@ -251,6 +251,11 @@ def stage_reach_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).stage_reach_by_cohort
 
 
+def meta_campaign_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily Meta spend, clicks, reach and leads per campaign over all regions."""
+    return model(spark, folder).meta_campaign_daily
+
+
 def funnel_invariant_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each consistency law of the funnel and cost outputs, holding or not."""
     return checks.funnel_invariant_checks(model(spark, folder))

@@ -189,3 +189,21 @@ def unmatched_google_spend(google_campaign_stats: DataFrame, google_campaigns: D
         F.min("segments_date").alias("first_date"),
         F.max("segments_date").alias("last_date"),
     )
+
+
+def meta_campaign_daily(meta_insights: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+    """Daily totals per Meta campaign over all regions, with one campaign name.
+
+    The campaign name is the smallest non-NULL name the campaign used that
+    day. Measures are the zero-filled values of ``clean_meta_regional``, and
+    cost skips NULL spend (NULL only when every row of the day has none).
+    """
+    return clean_meta_regional(meta_insights, rules).groupBy("date", "campaign_id").agg(
+        F.min("campaign_name").alias("campaign_name"),
+        exact_sum("cost").alias("cost"),
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("reach").alias("reach"),
+        F.sum("conversions").alias("conversions"),
+        F.count(F.lit(1)).alias("rows"),
+    )

@@ -110,6 +110,10 @@ class FunnelModel:
     def meta_metrics(self) -> DataFrame:
         return ads.meta_metrics(self.inputs.meta_insights, self.rules)
 
+    @cached_property
+    def meta_campaign_daily(self) -> DataFrame:
+        return ads.meta_campaign_daily(self.inputs.meta_insights, self.rules)
+
     @cached_property
     def meta_region_monthly(self) -> DataFrame:
         return ads.meta_region_monthly(self.inputs.meta_insights, self.rules)

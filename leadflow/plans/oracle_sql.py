@@ -304,6 +304,13 @@ SELECT date_month, region, {_unfix('sum(' + _fix('cost') + ')')} AS cost, CAST(s
        CAST(sum(conversions) AS BIGINT) AS conversions, CAST(count(*) AS BIGINT) AS rows
 FROM clean_meta_regional GROUP BY date_month, region"""
 
+STEPS["meta_campaign_daily"] = f"""
+SELECT date, campaign_id, min(campaign_name) AS campaign_name, {_unfix('sum(' + _fix('cost') + ')')} AS cost,
+       CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(impressions) AS BIGINT) AS impressions,
+       CAST(sum(reach) AS BIGINT) AS reach, CAST(sum(conversions) AS BIGINT) AS conversions,
+       CAST(count(*) AS BIGINT) AS rows
+FROM clean_meta_regional GROUP BY date, campaign_id"""
+
 STEPS["ad_cost_daily"] = f"""
 SELECT coalesce(g.date, m.date) AS date, coalesce(g.cost, 0.0) AS google_cost, coalesce(m.cost, 0.0) AS meta_cost,
        coalesce(g.cost, 0.0) + coalesce(m.cost, 0.0) AS total_cost
@@ -543,7 +550,7 @@ _DEPENDS = {
     "clean_google_stats": ["google_descriptors"], "google_campaign_daily": ["google_descriptors"],
     "google_campaign_monthly": ["google_descriptors"], "google_geo_metrics": ["clean_google_geo"],
     "google_geo_cost_daily": ["google_geo_metrics"], "meta_metrics": ["clean_meta"],
-    "meta_region_monthly": ["clean_meta_regional"],
+    "meta_region_monthly": ["clean_meta_regional"], "meta_campaign_daily": ["clean_meta_regional"],
     "ad_cost_daily": ["google_campaign_daily", "meta_metrics"],
     "ad_cost_by_channel": ["google_campaign_daily", "meta_metrics"],
     "ad_cost_by_channel_month": ["ad_cost_by_channel"],
@@ -599,7 +606,7 @@ _QUERY_STEPS = {
         "deal_stage_first_dates", "unmapped_postal_codes", "unknown_deal_codes", "repeated_contacts",
         "unmatched_google_spend", "test_deals_excluded", "lead_platform_mix", "funnel_by_channel_month",
         "funnel_by_region_month", "cohort_conversion_rates", "top_sales_reps_monthly",
-        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort",
+        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort", "meta_campaign_daily",
     ]},
     "full_refresh": "all_counts",
     "staging_refresh": "staging_counts",
