@@ -34,23 +34,35 @@ def desc(c: str, nulls_first: bool = False) -> Order:
     return Order(c, False, nulls_first)
 
 
-def _order_fields(df: DataFrame, order: Sequence[Order]) -> list[Column]:
+def _order_fields(df: DataFrame, order: Sequence[Order]) -> tuple[list[Column], dict[str, str]]:
+    """Struct fields that sort like ``order``, and the columns they carry unchanged.
+
+    Spark compares struct fields in order, ascending with NULLs first, so an
+    ascending NULLs-first key is its own field and also serves as the
+    payload. Other keys get a NULL-position flag (false sorts first) and,
+    when descending, a negated value.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     fields: list[Column] = []
+    carried: dict[str, str] = {}
     for i, o in enumerate(order):
         c = F.col(o.column)
-        # false < true, so the flag puts the wanted NULL position first.
-        flag = c.isNotNull() if o.nulls_first else c.isNull()
+        if o.ascending and o.nulls_first:
+            fields.append(c.alias(f"_v{i}"))
+            carried[o.column] = f"_v{i}"
+            continue
+        fields.append((c.isNotNull() if o.nulls_first else c.isNull()).alias(f"_n{i}"))
         if o.ascending:
             value = c
+            carried[o.column] = f"_v{i}"
         elif isinstance(types[o.column], DateType):
             value = -F.unix_date(c)
         elif isinstance(types[o.column], NumericType):
             value = -c
         else:
             raise TypeError(f"descending order needs a date or number: {o.column}")
-        fields += [flag.alias(f"_n{i}"), value.alias(f"_v{i}")]
-    return fields
+        fields.append(value.alias(f"_v{i}"))
+    return fields, carried
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> DataFrame:
@@ -62,9 +74,12 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) ->
     rest = [c for c in df.columns if c not in keys]
     ordered = [o.column for o in order]
     full = list(order) + [asc(c) for c in rest if c not in ordered]
-    packed = F.struct(*_order_fields(df, full), *[F.col(c) for c in rest]).alias("_row")
+    fields, carried = _order_fields(df, full)
+    payload = [F.col(c).alias(f"_p_{c}") for c in rest if c not in carried]
+    packed = F.struct(*fields, *payload)
+    source = {c: carried.get(c, f"_p_{c}") for c in rest}
     return df.groupBy(*keys).agg(F.min(packed).alias("_row")).select(
-        *keys, *[F.col("_row")[c].alias(c) for c in rest]
+        *keys, *[F.col("_row")[source[c]].alias(c) for c in rest]
     )
 
 
