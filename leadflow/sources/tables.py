@@ -46,7 +46,8 @@ def source_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     The reader gets the declared schema, so Spark infers nothing from file
     footers; a file column whose stored type cannot be read as the declared
-    type fails the job.
+    type fails the job, and a declared column absent from the files reads as
+    NULL.
     """
     schema = RAW_SCHEMAS.get(name) or LOOKUP_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(folder, name))
