@@ -10,6 +10,8 @@ does, so both sides give the same doubles.
 
 from __future__ import annotations
 
+from leadflow.rules import DEFAULT_RULES
+
 
 def _utc_date(x: str) -> str:
     return f"(DATE '1970-01-01' + CAST(floor(epoch_us({x}) / 86400000000.0) AS INTEGER))"
@@ -46,7 +48,7 @@ def _ratio(a: str, b: str) -> str:
     return f"coalesce(CAST({a} AS DOUBLE) / nullif(CAST({b} AS DOUBLE), 0), 0.0)"
 
 
-TEST_TITLE = r"[Tt][Ee][Ss][Tt]|[Pr][Rr][\[Uu][Ee][Bb][Aa]"
+TEST_TITLE = DEFAULT_RULES.test_title_pattern
 
 # Named steps; a query's SQL is a WITH over the steps it needs, in this order.
 STEPS: dict[str, str] = {}
