@@ -109,31 +109,30 @@ def meta_region_monthly(meta_insights: DataFrame, rules: FunnelRules = DEFAULT_R
     )
 
 
-def channel_cost_rows(
-    google_campaign_stats: DataFrame, google_campaigns: DataFrame, meta_insights: DataFrame, rules: FunnelRules
-) -> DataFrame:
-    """Both platforms' cost rows as (date, channel, _fixed), stacked.
+def cost_rows(google_daily: DataFrame, meta_rows: DataFrame) -> DataFrame:
+    """Both platforms' cost rows as (date, channel, platform, _fixed), stacked.
 
-    ``_fixed`` is the cost in whole micro-units; Google rows are already
-    summed per (day, campaign). Every cost report aggregates these rows.
+    ``google_daily`` is ``google_campaign_daily`` (one row per day and
+    described campaign) and ``meta_rows`` is ``meta_metrics``; either may be
+    a stored copy, so a refresh reads the raw stats once. ``_fixed`` is the
+    cost in whole micro-units. Every cost report aggregates these rows.
     """
-    google = _google_daily_raw(google_campaign_stats).join(
-        campaign_descriptors(google_campaigns).select("campaign_id", "channel"), "campaign_id", "inner"
-    ).select("date", "channel", F.col("_cost_micros").alias("_fixed"))
-    meta = meta_metrics(meta_insights, rules).select("date", "channel", to_fixed("cost").alias("_fixed"))
+    google = google_daily.select("date", "channel", F.lit("google").alias("platform"),
+                                 to_fixed("cost_stats").alias("_fixed"))
+    meta = meta_rows.select("date", "channel", F.lit("meta").alias("platform"), to_fixed("cost").alias("_fixed"))
     return google.unionByName(meta)
 
 
-def ad_cost_by_channel(
-    google_campaign_stats: DataFrame,
-    google_campaigns: DataFrame,
-    meta_insights: DataFrame,
-    rules: FunnelRules = DEFAULT_RULES,
+def channel_cost_rows(
+    google_campaign_stats: DataFrame, google_campaigns: DataFrame, meta_insights: DataFrame, rules: FunnelRules
 ) -> DataFrame:
-    """Daily cost per channel over both platforms, with week and month."""
-    daily = channel_cost_rows(google_campaign_stats, google_campaigns, meta_insights, rules).groupBy(
-        "date", "channel"
-    ).agg(F.sum("_fixed").alias("_fixed"))
+    """``cost_rows`` computed from the raw exports."""
+    return cost_rows(google_campaign_daily(google_campaign_stats, google_campaigns), meta_metrics(meta_insights, rules))
+
+
+def ad_cost_by_channel_from_rows(rows: DataFrame) -> DataFrame:
+    """Daily cost per channel from ``cost_rows``, with week and month."""
+    daily = rows.groupBy("date", "channel").agg(F.sum("_fixed").alias("_fixed"))
     return daily.select(
         "date",
         week_start("date").alias("date_week"),
@@ -143,43 +142,61 @@ def ad_cost_by_channel(
     )
 
 
-def ad_cost_by_channel_month(
+def ad_cost_by_channel(
     google_campaign_stats: DataFrame,
     google_campaigns: DataFrame,
     meta_insights: DataFrame,
     rules: FunnelRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Monthly cost per channel, with the number of days that had cost rows."""
-    daily = ad_cost_by_channel(google_campaign_stats, google_campaigns, meta_insights, rules)
+    """Daily cost per channel over both platforms, with week and month."""
+    return ad_cost_by_channel_from_rows(channel_cost_rows(google_campaign_stats, google_campaigns, meta_insights, rules))
+
+
+def ad_cost_by_channel_month_from_daily(daily: DataFrame) -> DataFrame:
+    """Monthly cost per channel from ``ad_cost_by_channel``, with the number of days that had cost rows."""
     return daily.groupBy("date_month", "channel").agg(
         exact_sum("total_cost").alias("total_cost"),
         F.count(F.lit(1)).alias("days"),
     )
 
 
-def ad_cost_daily(
+def ad_cost_by_channel_month(
     google_campaign_stats: DataFrame,
     google_campaigns: DataFrame,
     meta_insights: DataFrame,
     rules: FunnelRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Google, Meta and total cost per day; a platform with no cost that day gives 0.
+    """Monthly cost per channel, with the number of days that had cost rows."""
+    return ad_cost_by_channel_month_from_daily(
+        ad_cost_by_channel(google_campaign_stats, google_campaigns, meta_insights, rules)
+    )
+
+
+def ad_cost_daily_from_rows(rows: DataFrame) -> DataFrame:
+    """Google, Meta and total cost per day from ``cost_rows``; a platform with no cost that day gives 0.
 
-    One union and one aggregation replace the two sums and the full outer
-    join on date: a single shuffle, with partial sums before it.
+    One aggregation with a sum per platform replaces two daily sums and a
+    full outer join on date: a single shuffle, with partial sums before it.
     """
-    google = _google_daily_raw(google_campaign_stats).join(
-        campaign_descriptors(google_campaigns).select("campaign_id"), "campaign_id", "left_semi"
-    ).select("date", F.col("_cost_micros").alias("_g"), F.lit(None).cast("long").alias("_m"))
-    meta = meta_metrics(meta_insights, rules).select(
-        "date", F.lit(None).cast("long").alias("_g"), to_fixed("cost").alias("_m")
+    sums = rows.groupBy("date").agg(
+        F.sum(F.when(F.col("platform") == "google", F.col("_fixed"))).alias("_g"),
+        F.sum(F.when(F.col("platform") == "meta", F.col("_fixed"))).alias("_m"),
     )
-    sums = google.unionByName(meta).groupBy("date").agg(F.sum("_g").alias("_g"), F.sum("_m").alias("_m"))
     g = F.coalesce(from_fixed("_g"), F.lit(0.0))
     m = F.coalesce(from_fixed("_m"), F.lit(0.0))
     return sums.select("date", g.alias("google_cost"), m.alias("meta_cost"), (g + m).alias("total_cost"))
 
 
+def ad_cost_daily(
+    google_campaign_stats: DataFrame,
+    google_campaigns: DataFrame,
+    meta_insights: DataFrame,
+    rules: FunnelRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Google, Meta and total cost per day; a platform with no cost that day gives 0."""
+    return ad_cost_daily_from_rows(channel_cost_rows(google_campaign_stats, google_campaigns, meta_insights, rules))
+
+
 def unmatched_google_spend(google_campaign_stats: DataFrame, google_campaigns: DataFrame) -> DataFrame:
     """Google spend of campaigns without a descriptor, which cost reports leave out."""
     orphan = google_campaign_stats.join(google_campaigns.select("campaign_id"), "campaign_id", "left_anti")

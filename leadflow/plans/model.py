@@ -18,14 +18,21 @@ from leadflow.sources.tables import Inputs
 
 
 class FunnelModel:
-    def __init__(self, inputs: Inputs, rules: FunnelRules = DEFAULT_RULES, lead_table: DataFrame | None = None):
+    # Outputs that later outputs read, and that a caller may supply from storage.
+    STORABLE = ("leads", "google_campaign_daily", "meta_metrics")
+
+    def __init__(self, inputs: Inputs, rules: FunnelRules = DEFAULT_RULES,
+                 stored: dict[str, DataFrame] | None = None):
         self.inputs = inputs
         self.rules = rules
-        self._lead_table = lead_table
+        self._stored = dict(stored or {})
+        unknown = set(self._stored) - set(self.STORABLE)
+        if unknown:
+            raise ValueError(f"cannot read these outputs from storage: {sorted(unknown)}")
 
-    def with_leads(self, lead_table: DataFrame) -> "FunnelModel":
-        """The same model reading leads from a stored table instead of recomputing them."""
-        return FunnelModel(self.inputs, self.rules, lead_table)
+    def with_stored(self, **tables: DataFrame) -> "FunnelModel":
+        """The same model reading the given outputs from stored tables instead of recomputing them."""
+        return FunnelModel(self.inputs, self.rules, {**self._stored, **tables})
 
     # --- staging ---
     @cached_property
@@ -92,6 +99,8 @@ class FunnelModel:
     # --- ads ---
     @cached_property
     def google_campaign_daily(self) -> DataFrame:
+        if "google_campaign_daily" in self._stored:
+            return self._stored["google_campaign_daily"]
         return ads.google_campaign_daily(self.inputs.google_campaign_stats, self.inputs.google_campaigns)
 
     @cached_property
@@ -108,6 +117,8 @@ class FunnelModel:
 
     @cached_property
     def meta_metrics(self) -> DataFrame:
+        if "meta_metrics" in self._stored:
+            return self._stored["meta_metrics"]
         return ads.meta_metrics(self.inputs.meta_insights, self.rules)
 
     @cached_property
@@ -119,24 +130,20 @@ class FunnelModel:
         return ads.meta_region_monthly(self.inputs.meta_insights, self.rules)
 
     @cached_property
-    def ad_cost_daily(self) -> DataFrame:
-        i = self.inputs
-        return ads.ad_cost_daily(i.google_campaign_stats, i.google_campaigns, i.meta_insights, self.rules)
+    def channel_cost_fixed(self) -> DataFrame:
+        return ads.cost_rows(self.google_campaign_daily, self.meta_metrics)
 
     @cached_property
-    def channel_cost_fixed(self) -> DataFrame:
-        i = self.inputs
-        return ads.channel_cost_rows(i.google_campaign_stats, i.google_campaigns, i.meta_insights, self.rules)
+    def ad_cost_daily(self) -> DataFrame:
+        return ads.ad_cost_daily_from_rows(self.channel_cost_fixed)
 
     @cached_property
     def ad_cost_by_channel(self) -> DataFrame:
-        i = self.inputs
-        return ads.ad_cost_by_channel(i.google_campaign_stats, i.google_campaigns, i.meta_insights, self.rules)
+        return ads.ad_cost_by_channel_from_rows(self.channel_cost_fixed)
 
     @cached_property
     def ad_cost_by_channel_month(self) -> DataFrame:
-        i = self.inputs
-        return ads.ad_cost_by_channel_month(i.google_campaign_stats, i.google_campaigns, i.meta_insights, self.rules)
+        return ads.ad_cost_by_channel_month_from_daily(self.ad_cost_by_channel)
 
     @cached_property
     def unmatched_google_spend(self) -> DataFrame:
@@ -150,8 +157,8 @@ class FunnelModel:
 
     @cached_property
     def leads(self) -> DataFrame:
-        if self._lead_table is not None:
-            return self._lead_table.select(*crm.LEAD_COLUMNS)
+        if "leads" in self._stored:
+            return self._stored["leads"].select(*crm.LEAD_COLUMNS)
         return self.lead_rows.select(*crm.LEAD_COLUMNS)
 
     @cached_property

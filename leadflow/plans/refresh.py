@@ -6,8 +6,10 @@ appending only new months would be wrong. Outputs are written into a new run
 of a ``TableStore`` and committed together at the end.
 
 The lead table is stored once per run and the four subsets, the facts and
-the funnels are read from the stored copy; this also cuts the lineage, so
-a lost executor recomputes from the stored leads, not from the raw exports.
+the funnels are read from the stored copy; likewise every cost output reads
+the stored Google campaign-day totals and Meta rows, so the raw stats are
+scanned once. This also cuts the lineage: a lost executor recomputes from
+the stored tables, not from the raw exports.
 """
 
 from __future__ import annotations
@@ -41,7 +43,6 @@ MART_LAYOUT = {
     "sales_rep_monthly": ("date_month", ("comercial_name",)),
 }
 ENTITY_OUTPUTS = ["qualified_leads", "scheduled_visits", "completed_visits", "won_deals", "upsell_deals"]
-AD_OUTPUTS = ["google_campaign_daily", "google_geo_metrics", "meta_metrics", "ad_cost_daily"]
 CRM_MARTS = list(FACT_LAYOUT) + ["funnel_by_cohort", "funnel_by_event_date"]
 
 
@@ -60,9 +61,11 @@ def _write(run: TableRun, model: FunnelModel, name: str) -> None:
     run.write(name, df, part, order, writers)
 
 
-def _store_leads(run: TableRun, model: FunnelModel) -> FunnelModel:
-    run.write("leads", model.leads)
-    return model.with_leads(run.read("leads"))
+def _store(run: TableRun, model: FunnelModel, *names: str) -> FunnelModel:
+    """Write outputs that later outputs read, and read them back from storage from now on."""
+    for name in names:
+        _write(run, model, name)
+    return model.with_stored(**{n: run.read(n) for n in names})
 
 
 def staging_refresh(inputs: Inputs) -> DataFrame:
@@ -77,8 +80,8 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
     model = FunnelModel(inputs)
     views = {n: publish_view(getattr(model, n), n) for n in STAGING_OUTPUTS}
     run = TableStore(spark, root).begin()
-    model = _store_leads(run, model)
-    for name in ENTITY_OUTPUTS + AD_OUTPUTS + ["ad_cost_by_channel"] + CRM_MARTS + [
+    model = _store(run, model, "leads", "google_campaign_daily", "meta_metrics")
+    for name in ENTITY_OUTPUTS + ["google_geo_metrics", "ad_cost_daily", "ad_cost_by_channel"] + CRM_MARTS + [
         "cost_per_scheduled_visit", "sales_rep_monthly",
     ]:
         _write(run, model, name)
@@ -89,7 +92,7 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
 def crm_funnel_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
     """Rebuild the lead entities, the five facts and both monthly funnels."""
     run = TableStore(spark, root).begin()
-    model = _store_leads(run, FunnelModel(inputs))
+    model = _store(run, FunnelModel(inputs), "leads")
     for name in ENTITY_OUTPUTS + CRM_MARTS:
         _write(run, model, name)
     run.commit()
@@ -100,8 +103,10 @@ def ad_spend_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFram
     """Rebuild daily platform costs, daily cost per channel and monthly cost per scheduled visit."""
     run = TableStore(spark, root).begin()
     model = FunnelModel(inputs)
-    for name in ["clean_google_stats", "clean_meta", "google_campaign_daily", "meta_metrics", "ad_cost_daily",
-                 "ad_cost_by_channel", "cost_per_scheduled_visit"]:
+    for name in ["clean_google_stats", "clean_meta"]:
+        _write(run, model, name)
+    model = _store(run, model, "google_campaign_daily", "meta_metrics")
+    for name in ["ad_cost_daily", "ad_cost_by_channel", "cost_per_scheduled_visit"]:
         _write(run, model, name)
     run.commit()
     return run.row_counts()
