@@ -9,7 +9,6 @@ complete calendar and costs no join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from leadflow.functions.columns import month_start, week_start
 from leadflow.operators.relational import Lookup, enrich

@@ -4,7 +4,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from leadflow.streaming.daily import ad_cost_daily_stream, stage_changes_daily_stream
+from leadflow.streaming.daily import stage_changes_daily_stream
 from leadflow import jobs
 
 
