@@ -3,8 +3,10 @@
 Stored tables are written run by run. Every run writes its tables into a
 fresh folder ``<root>/runs/<run_id>/<table>`` and, once all of them are
 complete, appends one commit record per table to ``<root>/_commits``.
-Readers resolve a table through the newest committed run, so a run that
-stops half-way leaves nothing visible, and a rerun simply writes a new run.
+Readers resolve each table through the newest run that committed it, so a
+run that stops half-way leaves nothing visible, and a rerun simply writes a
+new run. A job that rebuilds only some tables leaves the others at the run
+that last wrote them; ``TableStore.commits()`` shows which run each came from.
 Old runs are left in place for the owner of the folder to expire.
 """
 
