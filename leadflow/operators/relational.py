@@ -131,15 +131,15 @@ def enrich(fact: DataFrame, lookups: Sequence[Lookup], guard_blank_keys: bool =
     """
     from leadflow.functions.columns import trimmed
 
-    out = fact
-    for i, lk in enumerate(lookups):
-        jk = f"_jk{i}"
+    keys = []
+    for lk in lookups:
         fk = F.col(lk.fact_key)
-        if guard_blank_keys:
-            fk = F.when(trimmed(fk) != "", fk)
-        dim = lk.table.select(F.col(lk.key).alias(jk), *[F.col(a).alias(n) for a, n in lk.attrs.items()])
-        out = out.withColumn(jk, fk).join(dim, jk, "left").drop(jk)
-    return out
+        keys.append(F.when(trimmed(fk) != "", fk) if guard_blank_keys else fk)
+    out = fact.select("*", *[k.alias(f"_jk{i}") for i, k in enumerate(keys)])
+    for i, lk in enumerate(lookups):
+        dim = lk.table.select(F.col(lk.key).alias(f"_jk{i}"), *[F.col(a).alias(n) for a, n in lk.attrs.items()])
+        out = out.join(dim, f"_jk{i}", "left")
+    return out.drop(*[f"_jk{i}" for i in range(len(lookups))])
 
 
 def sort_by_date(df: DataFrame, column: str, descending: bool = False) -> DataFrame:
