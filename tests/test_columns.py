@@ -115,3 +115,16 @@ def test_strict_cast_fails_on_bad_value(spark):
     df = spark.createDataFrame([("12",), ("x1",)], "contact_id string")
     with pytest.raises(Exception, match="not castable"):
         conform(df, StructType([StructField("contact_id", LongType())])).collect()
+
+
+def test_scan_fails_on_a_column_of_another_type(spark, tmp_path):
+    import pytest
+
+    from leadflow.sources.tables import source_scan
+
+    # A contacts export whose id column holds text: made up for the test.
+    spark.createDataFrame([("12", None, "28001"), ("x1", None, None)],
+                          "contact_id string, date_create timestamp, address_postal_code string") \
+        .write.parquet(str(tmp_path / "crm_contacts.parquet"))
+    with pytest.raises(Exception):
+        source_scan(spark, str(tmp_path), "crm_contacts").collect()
