@@ -256,6 +256,11 @@ def meta_campaign_daily(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).meta_campaign_daily
 
 
+def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long deals stay in each stage before their next change, per pipeline and stage."""
+    return model(spark, folder).stage_durations
+
+
 def funnel_invariant_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each consistency law of the funnel and cost outputs, holding or not."""
     return checks.funnel_invariant_checks(model(spark, folder))

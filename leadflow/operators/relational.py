@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
@@ -165,3 +165,32 @@ def left_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFra
     matched = left.join(right, key, "inner")
     unmatched = left.join(right.select(key), key, "left_anti").select("*", *missing)
     return matched.unionByName(unmatched)
+
+
+def next_later_time(rows: DataFrame, key: str, ts: str) -> DataFrame:
+    """For each distinct (key, ts): the key's next later ``ts`` as ``next_ts`` (NULL for its last).
+
+    A window over each key would hold all of a key's rows in one task. Here
+    the distinct times are range-partitioned on (key, ts), which splits a key
+    with very many times across tasks; successors are found within each
+    range partition, and only the first time of each (partition, key) is
+    passed to the key's previous partition, a set bounded by the partition
+    count. The partitioned times are checkpointed (to ``spark.checkpoint.dir``,
+    which must be set) so that both uses see the same partition numbers, and
+    the lineage is cut there.
+    """
+    times = (
+        rows.select(key, ts).distinct().repartitionByRange(key, ts)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = times.withColumn(
+        "next_ts", F.lead(ts).over(Window.partitionBy("_part", key).orderBy(ts))
+    )
+    firsts = times.groupBy("_part", key).agg(F.min(ts).alias("_first"))
+    carried = firsts.withColumn(
+        "_carry", F.lead("_first").over(Window.partitionBy(key).orderBy("_part"))
+    ).select("_part", key, "_carry")
+    return local.join(carried, ["_part", key], "left").select(
+        key, ts, F.coalesce(F.col("next_ts"), F.col("_carry")).alias("next_ts")
+    )

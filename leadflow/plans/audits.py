@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import id_string, month_start, utc_date
+from leadflow.operators.relational import next_later_time
 from leadflow.plans.staging import clean_stage_history, kept_deals
 from leadflow.rules import DEFAULT_RULES, FunnelRules
 
@@ -86,3 +87,40 @@ def stage_reach_by_cohort(crm_deals: DataFrame, crm_stage_history: DataFrame,
         F.count(F.lit(1)).alias("deals"),
         F.sum("entries").alias("entries"),
     )
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def stage_durations(crm_stage_history: DataFrame) -> DataFrame:
+    """How long deals stay in each stage before their next stage change, per pipeline and stage.
+
+    For every logged change, the wait is the time to the same deal's next
+    later change. entries counts log rows (copies included), moved_on those
+    followed by a later change, and the average and longest wait are in
+    days over those. Copies are counted first per (deal, time, pipeline,
+    stage), and successors come from ``next_later_time``, so neither a deal
+    with a huge history nor a heavily copied row lands in one task.
+    """
+    changes = crm_stage_history.groupBy("deal_id", "created_time", "pipeline_id", "stage_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    nxt = next_later_time(crm_stage_history, "deal_id", "created_time")
+    waits = changes.join(nxt, ["deal_id", "created_time"], "inner").withColumn(
+        "wait", F.unix_micros("next_ts") - F.unix_micros("created_time")
+    )
+    out = waits.groupBy(id_string("pipeline_id").alias("funnel_id"), F.col("stage_id").alias("stage_id_history")).agg(
+        F.sum("n").alias("entries"),
+        F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))).alias("moved_on"),
+        F.sum(F.col("wait") * F.col("n")).alias("_wait_sum"),
+        F.max("wait").alias("_wait_max"),
+    )
+    moved = F.coalesce(F.col("moved_on"), F.lit(0)).cast("long")
+    return out.select(
+        "funnel_id",
+        "stage_id_history",
+        F.col("entries").cast("long").alias("entries"),
+        moved.alias("moved_on"),
+        (F.try_divide(F.col("_wait_sum").cast("double"), moved) / F.lit(float(MICROS_PER_DAY))).alias("avg_days_to_next"),
+        (F.col("_wait_max").cast("double") / F.lit(float(MICROS_PER_DAY))).alias("max_days_to_next"),
+    )

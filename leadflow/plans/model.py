@@ -281,6 +281,10 @@ class FunnelModel:
     def stage_reach_by_cohort(self) -> DataFrame:
         return audits.stage_reach_by_cohort(self.inputs.crm_deals, self.inputs.crm_stage_history, self.rules)
 
+    @cached_property
+    def stage_durations(self) -> DataFrame:
+        return audits.stage_durations(self.inputs.crm_stage_history)
+
     @cached_property
     def deal_stage_first_dates(self) -> DataFrame:
         return audits.deal_stage_first_dates(self.inputs.crm_stage_history)

@@ -458,6 +458,18 @@ FROM crm_stage_history h JOIN crm_deals d ON h.deal_id = d.id
 WHERE d.title IS NOT NULL AND NOT regexp_matches(d.title, '{TEST_TITLE}')
 GROUP BY 1, 2, 3"""
 
+STEPS["stage_durations"] = """
+SELECT CAST(h.pipeline_id AS VARCHAR) AS funnel_id, h.stage_id AS stage_id_history, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(n.wait) AS BIGINT) AS moved_on,
+       CAST(sum(n.wait) AS DOUBLE) / CAST(count(n.wait) AS BIGINT) / 86400000000.0 AS avg_days_to_next,
+       CAST(max(n.wait) AS DOUBLE) / 86400000000.0 AS max_days_to_next
+FROM crm_stage_history h
+JOIN (SELECT deal_id, created_time,
+             epoch_us(lead(created_time) OVER (PARTITION BY deal_id ORDER BY created_time)) - epoch_us(created_time) AS wait
+      FROM (SELECT DISTINCT deal_id, created_time FROM crm_stage_history)) n
+  ON h.deal_id = n.deal_id AND h.created_time = n.created_time
+GROUP BY 1, 2"""
+
 STEPS["calendar_days"] = f"""
 SELECT CAST(d AS DATE) AS date, {_week('CAST(d AS DATE)')} AS date_week, {_month('CAST(d AS DATE)')} AS date_month
 FROM (SELECT min(x) AS lo, max(x) AS hi FROM (
@@ -608,7 +620,7 @@ _QUERY_STEPS = {
         "deal_stage_first_dates", "unmapped_postal_codes", "unknown_deal_codes", "repeated_contacts",
         "unmatched_google_spend", "test_deals_excluded", "lead_platform_mix", "funnel_by_channel_month",
         "funnel_by_region_month", "cohort_conversion_rates", "top_sales_reps_monthly",
-        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort", "meta_campaign_daily",
+        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort", "meta_campaign_daily", "stage_durations",
     ]},
     "full_refresh": "all_counts",
     "staging_refresh": "staging_counts",
