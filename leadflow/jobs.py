@@ -261,6 +261,11 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).stage_durations
 
 
+def lead_response_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from a lead's arrival to the first logged change of its deal, per month and channel."""
+    return model(spark, folder).lead_response_days
+
+
 def funnel_invariant_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each consistency law of the funnel and cost outputs, holding or not."""
     return checks.funnel_invariant_checks(model(spark, folder))

@@ -250,6 +250,10 @@ class FunnelModel:
     def lead_platform_mix(self) -> DataFrame:
         return reports.lead_platform_mix(self.lead_rows)
 
+    @cached_property
+    def lead_response_days(self) -> DataFrame:
+        return reports.lead_response_days(self.lead_facts, self.inputs.crm_stage_history)
+
     @cached_property
     def visit_lead_time_monthly(self) -> DataFrame:
         return reports.visit_lead_time_monthly(self.leads, self.rules)

@@ -470,6 +470,17 @@ JOIN (SELECT deal_id, created_time,
   ON h.deal_id = n.deal_id AND h.created_time = n.created_time
 GROUP BY 1, 2"""
 
+STEPS["lead_response_days"] = f"""
+SELECT month, channel, CAST(count(*) AS BIGINT) AS leads, CAST(count(wait) AS BIGINT) AS responded,
+       CAST(sum(wait) AS DOUBLE) / nullif(count(wait), 0) AS avg_days_to_response,
+       CAST(max(wait) AS BIGINT) AS max_days_to_response
+FROM (SELECT l.date_month AS month, l.channel,
+             date_diff('day', l.date_create_contact, {_utc_date('f.first_time')}) AS wait
+      FROM lead_facts l
+      LEFT JOIN (SELECT CAST(deal_id AS VARCHAR) AS deal_id, min(created_time) AS first_time
+                 FROM crm_stage_history GROUP BY 1) f ON f.deal_id = l.deal_id)
+GROUP BY 1, 2"""
+
 STEPS["calendar_days"] = f"""
 SELECT CAST(d AS DATE) AS date, {_week('CAST(d AS DATE)')} AS date_week, {_month('CAST(d AS DATE)')} AS date_month
 FROM (SELECT min(x) AS lo, max(x) AS hi FROM (
@@ -582,7 +593,8 @@ _DEPENDS = {
     "funnel_by_region_month": ["lead_facts", "qualified_lead_facts", "scheduled_visit_facts",
                                "completed_visit_facts", "won_deal_facts"],
     "cost_per_scheduled_visit_by_channel": ["ad_cost_by_channel", "scheduled_visit_facts"],
-    "upsell_monthly": ["upsell_deals"], "visit_lead_time_monthly": ["scheduled_visit_facts"], "lead_platform_mix": ["lead_rows"],
+    "upsell_monthly": ["upsell_deals"], "visit_lead_time_monthly": ["scheduled_visit_facts"],
+    "lead_response_days": ["lead_facts"], "lead_platform_mix": ["lead_rows"],
     "stage_changes_daily": ["clean_stage_history"], "deal_stage_first_dates": ["clean_stage_history"],
     "unmapped_postal_codes": ["lead_facts"], "unknown_deal_codes": ["stage_lookup", "channel_lookup"],
     "staging_counts": _STAGING, "crm_counts": _CRM, "ad_counts": _ADS, "all_counts": _ALL,
@@ -620,7 +632,7 @@ _QUERY_STEPS = {
         "deal_stage_first_dates", "unmapped_postal_codes", "unknown_deal_codes", "repeated_contacts",
         "unmatched_google_spend", "test_deals_excluded", "lead_platform_mix", "funnel_by_channel_month",
         "funnel_by_region_month", "cohort_conversion_rates", "top_sales_reps_monthly",
-        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort", "meta_campaign_daily", "stage_durations",
+        "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort", "meta_campaign_daily", "stage_durations", "lead_response_days",
     ]},
     "full_refresh": "all_counts",
     "staging_refresh": "staging_counts",

@@ -13,7 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.columns import exact_sum, from_fixed, month_start, safe_ratio, to_fixed, trimmed
+from leadflow.functions.columns import (
+    exact_sum,
+    from_fixed,
+    id_string,
+    month_start,
+    safe_ratio,
+    to_fixed,
+    trimmed,
+    utc_date,
+)
 from leadflow.operators.relational import Lookup
 from leadflow.plans.crm import is_completed, is_scheduled, is_won, visit_date
 from leadflow.rules import DEFAULT_RULES, FunnelRules
@@ -338,3 +347,31 @@ def visit_lead_time_monthly(lead_table: DataFrame, rules: FunnelRules = DEFAULT_
         F.max("wait").cast("long").alias("max_days_to_visit"),
         (F.count_if(F.col("wait") <= quick_days).cast("double") / F.count(F.lit(1))).alias("share_within_week"),
     )
+
+
+def lead_response_days(lead_fact_table: DataFrame, crm_stage_history: DataFrame) -> DataFrame:
+    """How fast sales first acts on a lead, per contact-creation month and lead channel.
+
+    A lead's response is the first logged stage change of its deal; the wait
+    is the number of days from the contact's creation day to that change's
+    UTC day (negative if the log starts earlier). The log is reduced to one
+    first time per deal before the join, with partial aggregation, so a deal
+    with a huge history costs one row.
+    """
+    first = crm_stage_history.groupBy(id_string("deal_id").alias("deal_id")).agg(
+        F.min("created_time").alias("_first")
+    )
+    waits = lead_fact_table.select("deal_id", "date_month", "channel", "date_create_contact").join(
+        first, "deal_id", "left"
+    ).withColumn("wait", F.datediff(utc_date("_first"), F.col("date_create_contact")))
+    out = waits.groupBy(F.col("date_month").alias("month"), "channel").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count("wait").alias("responded"),
+        F.sum("wait").alias("_sum"),
+        F.max("wait").alias("max_days_to_response"),
+    )
+    return out.select(
+        "month", "channel", "leads", "responded",
+        F.try_divide(F.col("_sum").cast("double"), F.col("responded")).alias("avg_days_to_response"),
+        F.col("max_days_to_response").cast("long").alias("max_days_to_response"),
+    )
