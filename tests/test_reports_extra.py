@@ -90,3 +90,12 @@ def test_stored_daily_cost_is_in_date_order(spark, data_dir, tmp_path):
     path = TableStore(spark, str(tmp_path)).current_path("ad_cost_daily")
     dates = [r.date for r in spark.read.parquet(path).collect()]
     assert dates == sorted(dates)
+
+
+def test_lead_response_counts_add_up_to_cohort_leads(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    resp = jobs.lead_response_days(spark, folder)
+    per_month = resp.groupBy("month").agg(F.sum("leads").alias("total_contacts"))
+    cohort = jobs.funnel_by_cohort(spark, folder).select("month", "total_contacts")
+    assert per_month.exceptAll(cohort).count() == 0 and cohort.exceptAll(per_month).count() == 0
+    assert all(r.responded <= r.leads for r in resp.collect())
