@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from leadflow.llm.decontaminate import find_passages
 from leadflow.llm.htmltext import extract_text
 from leadflow.llm.jaccard import near_duplicates
+from leadflow.llm.likelihood import score_documents
 from leadflow.llm.linededup import LineIndex, drop_repeated_lines
 from leadflow.llm.packing import pack_documents
+from leadflow.llm.passages import repeated_passages
 from leadflow.llm.quality import judge_documents
 from leadflow.llm.secretscan import find_secrets, labelled_strings, listed, train_ratios
 
@@ -77,3 +79,13 @@ def lines_kept(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     return drop_repeated_lines(docs, LineIndex.build(docs)).select(
         "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("lines.text", 256).alias("kept_sha256"))
+
+
+def passages_seen_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document with a smaller id holds too."""
+    return repeated_passages(read(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under word frequencies and under the recurrent model."""
+    return score_documents(read(spark, folder, "documents"))
