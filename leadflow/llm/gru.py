@@ -38,7 +38,12 @@ def initial_weights(counts: np.ndarray, edges: np.ndarray, seed: int = 1) -> dic
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    """Logistic function, in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 #: Bound of the output weights. States lie within -1 and 1, so no prediction overflows.
@@ -69,11 +74,14 @@ class Model:
             given, own = inputs[words[:, t]], state @ hidden
             gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
             reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN:] + reset * own[:, 2 * HIDDEN:])
+            new = reset * own[:, 2 * HIDDEN:]
+            new += given[:, 2 * HIDDEN:]
+            np.tanh(new, out=new)
             if steps is not None:
                 steps.append((state, reset, keep, new, own[:, 2 * HIDDEN:]))
-            state = new + keep * (state - new)
-            states[t] = state
+            state = np.subtract(state, new, out=states[t])
+            state *= keep
+            state += new
         return states, state
 
     def log_likelihood(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:

@@ -26,10 +26,11 @@ from leadflow.llm.wordhash import TextSlice, text_slices
 END_WORD = 1
 #: At most so many of the most frequent words are sent to every task.
 SENT_WORDS = 1 << 18
+LEADING_BITS = 20
 VOCABULARY = 1024
-TEXTS_PER_STEP = 64
+TEXTS_PER_STEP = 128
 #: A task with few texts goes over the last ones again until it has made so many steps in a round.
-LEAST_STEPS = 150
+LEAST_STEPS = 100
 KEPT_TEXTS = 1024
 #: Sixteenths of the training documents that each round of averaging learns from.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
@@ -96,13 +97,32 @@ class WordTable:
         known[RARE] = total - known[1:].sum()
         return WordTable(hashes[by_hash], own[by_hash], numbers[by_hash], total, int(words.sum()), known)
 
+    def reader(self) -> WordReader:
+        return WordReader(self)
+
+
+class WordReader:
+    """Looks words up by the leading bits of their hashes, which are spread evenly."""
+
+    def __init__(self, table: WordTable):
+        self.table = table
+        edges = np.arange(1 << LEADING_BITS, dtype=np.uint64) << np.uint64(64 - LEADING_BITS)
+        self.begins = np.append(np.searchsorted(table.hashes, edges), len(table.hashes)).astype(np.int32)
+
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Counts of words (0 if not among the frequent) and their vocabulary numbers."""
-        if not len(self.hashes):
-            return np.zeros(len(words), np.int64), np.where(words == END_WORD, END, RARE)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        found = self.hashes[at] == words
-        return np.where(found, self.counts[at], 0), np.where(found, self.numbers[at], np.where(words == END_WORD, END, RARE))
+        counts = np.zeros(len(words), np.int64)
+        numbers = np.where(words == END_WORD, END, RARE)
+        lead = (words >> np.uint64(64 - LEADING_BITS)).astype(np.int32)
+        at, end, open_ = self.begins[lead], self.begins[lead + 1], np.arange(len(words))
+        while True:
+            left = at < end
+            at, end, open_ = at[left], end[left], open_[left]
+            if not len(at):
+                return counts, numbers
+            same = self.table.hashes[at] == words[open_]
+            counts[open_[same]], numbers[open_[same]] = self.table.counts[at[same]], self.table.numbers[at[same]]
+            at, end, open_ = at[~same] + 1, end[~same], open_[~same]
 
 
 def _learn_all(trainer: Trainer, texts: list[np.ndarray]) -> None:
@@ -121,11 +141,11 @@ def train(docs: DataFrame, table: WordTable, share: Column, text: str = "text")
 
         def learn(batches: Iterator[pa.RecordBatch], weights: dict = weights) -> Iterator[pa.RecordBatch]:
             trainer = Trainer(Model({k: w.copy() for k, w in weights.items()}, edges))
-            recent: list[np.ndarray] = []
+            reader, recent = table.reader(), []
             for batch in batches:
                 for part in text_slices(batch.column(0)):
                     words, first = _text_words(part)
-                    texts = np.split(table.look_up(words)[1], first[1:-1])
+                    texts = np.split(reader.look_up(words)[1], first[1:-1])
                     _learn_all(trainer, texts)
                     recent = (recent + texts)[-KEPT_TEXTS:]
             while recent and trainer.updates < LEAST_STEPS:
@@ -164,11 +184,11 @@ def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     edges, weights = model.edges, model.weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Model(weights, edges)
+        scorer, reader = Model(weights, edges), table.reader()
         for batch in batches:
             for part in text_slices(batch.column(2), SCORE_BYTES):
                 words, first = _text_words(part)
-                own, numbers = table.look_up(words)
+                own, numbers = reader.look_up(words)
                 sent, logs = own > 0, np.log10(own + 0.5)
                 per_text = lambda x: np.add.reduceat(x, first[:-1])
                 missing = np.concatenate([[0], np.cumsum(~sent)])[first].astype(np.int32)
