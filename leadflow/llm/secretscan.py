@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +20,15 @@ from pyspark.sql import functions as F
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]+"
 HEXADECIMAL = r"[0-9a-f]+"
-#: Kind, pattern, the group whose length counts, that length, and a pattern that every match long enough holds.
+#: Kind, pattern, the group whose length counts, that length, and patterns that a text with a long enough match holds, cheapest first.
 PATTERNS = (
-    ("assign", ASSIGNMENT, 2, 6, r"(?i:password|passwd|secret|token|api_?key)"),
-    ("access", ACCESS_KEY, 0, 20, r"AKIA[A-Z0-9]{16}"),
-    ("hex", HEXADECIMAL, 0, 24, r"[0-9a-f]{24}"),
+    ("assign", ASSIGNMENT, 2, 6, ("[:=]", r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]")),
+    ("access", ACCESS_KEY, 0, 20, (r"AKIA[A-Z0-9]{16}",)),
+    ("hex", HEXADECIMAL, 0, 24, (r"(?<![0-9a-f])[0-9a-f]{24}",)),
 )
 #: A whole run of 16 or more characters that secrets are made of, with a digit and a letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
-ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{12,}"
+ORDINARY = r"[A-Za-z]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
@@ -38,7 +40,11 @@ class RatioLimits:
     per_pair: float = 1.0
 
 
-def _found(text: Column, pattern: str, test: str) -> Column:
+def _holds(text: Column, tests: tuple[str, ...]) -> Column:
+    return reduce(and_, (text.rlike(test) for test in tests))
+
+
+def _found(text: Column, pattern: str, tests: tuple[str, ...]) -> Column:
     """Leftmost non-overlapping matches as structs of start, end (code points, exclusive) and value.
 
     The pieces between matches and the matches themselves alternate, so their lengths add up to the places.
@@ -53,12 +59,12 @@ def _found(text: Column, pattern: str, test: str) -> Column:
         return F.struct(end.alias("at"), F.when(piece["value"].isNull(), state["out"]).otherwise(F.array_append(state["out"], entry)).alias("out"))
 
     spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), nothing.alias("out")), step, lambda s: s["out"])
-    return F.when(text.rlike(test), spans).otherwise(nothing)
+    return F.when(_holds(text, tests), spans).otherwise(nothing)
 
 
-def _kind_spans(text: Column, rank: int, kind: str, pattern: str, group: int, length: int, test: str) -> Column:
+def _kind_spans(text: Column, rank: int, kind: str, pattern: str, group: int, length: int, tests: tuple[str, ...]) -> Column:
     """Matches of one pattern whose counted group is long enough."""
-    long_enough = F.filter(_found(text, pattern, test), lambda m: F.length(
+    long_enough = F.filter(_found(text, pattern, tests), lambda m: F.length(
         F.regexp_extract(m["value"], pattern, group) if group else m["value"]) >= length)
     return F.transform(long_enough, lambda m: F.struct(m["start"], F.lit(rank).alias("rank"), m["end"], F.lit(kind).alias("kind"), m["value"]))
 
@@ -72,7 +78,7 @@ def pattern_spans(text: Column) -> Column:
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
     """Samples to train from: values that the patterns find are random, long words of letters alone are not."""
     content = F.col(text)
-    secrets = docs.where(content.rlike("|".join(p[4] for p in PATTERNS))).select(F.explode(pattern_spans(content)).alias("s"))
+    secrets = docs.where(reduce(or_, (_holds(content, tests) for *_, tests in PATTERNS))).select(F.explode(pattern_spans(content)).alias("s"))
     value = F.when(F.col("s.kind") == "assign", F.regexp_extract("s.value", ASSIGNMENT, 2)).otherwise(F.col("s.value"))
     words = docs.select(F.explode(F.regexp_extract_all(content, F.lit(ORDINARY), F.lit(0))).alias("value"))
     return secrets.select(value.alias("value"), F.lit(True).alias("random")).unionByName(words.withColumn("random", F.lit(False)))
@@ -113,7 +119,7 @@ def find_secrets(docs: DataFrame, ratios: dict[str, float], limits: RatioLimits
     """
     content = F.coalesce(F.col(text), F.lit(""))
     based = docs.withColumn("pattern_secrets", pattern_spans(content))
-    judged = F.filter(_found(content, CANDIDATE, CANDIDATE), lambda m: log_ratio(m["value"], ratios) > F.greatest(
+    judged = F.filter(_found(content, CANDIDATE, ("[0-9]", CANDIDATE)), lambda m: log_ratio(m["value"], ratios) > F.greatest(
         F.lit(limits.total), limits.per_pair * (m["end"] - m["start"])))
     labelled = F.transform(judged, lambda m: F.struct(m["start"], F.lit(len(PATTERNS)).alias("rank"), m["end"], F.lit("random").alias("kind"), m["value"]))
     return based.withColumn("random_secrets", F.filter(labelled, lambda m: ~F.exists(
