@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -43,7 +43,7 @@ _POSITION_CODE = mix(np.arange(300, 364, dtype=np.uint64) * _PRIME)
 
 def _powers_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers["up"]) < n:
-        size = max(n, 2 * SLICE_BYTES + 1)
+        size = max(n, SLICE_BYTES + 1)
         for name, base in (("up", _PRIME), ("down", _PRIME_INVERSE)):
             steps = np.full(size, base, np.uint64)
             steps[0] = 1
