@@ -34,11 +34,6 @@ def blank_to_null(c: str | Column) -> Column:
     return F.nullif(trimmed(c), F.lit(""))
 
 
-def is_blank(c: str | Column) -> Column:
-    """True for NULL or for a string that is empty after trimming."""
-    return col(c).isNull() | (trimmed(c) == "")
-
-
 def first_token(c: str | Column) -> Column:
     """Text before the first single space; a leading space gives ''."""
     return F.substring_index(col(c), " ", 1)
@@ -51,7 +46,8 @@ def id_string(c: str | Column) -> Column:
 
 def utc_date(c: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(col(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(col(c))
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def week_start(c: str | Column) -> Column:
@@ -77,14 +73,6 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return F.coalesce(F.try_divide(col(num).cast("double"), col(den).cast("double")), F.lit(0.0))
 
 
-def null_safe_total(*cs: str | Column) -> Column:
-    out = None
-    for c in cs:
-        term = F.coalesce(col(c), F.lit(0.0))
-        out = term if out is None else out + term
-    return out
-
-
 def contains_any(c: str | Column, codes: Sequence[str]) -> Column:
     """True if the value holds any code as a substring; NULL for NULL input."""
     pattern = "|".join(re.escape(code) for code in codes)
@@ -137,20 +125,24 @@ def translate_region(c: str | Column, translations: Sequence[tuple[str, str]]) -
     return out.otherwise(col(c)) if out is not None else col(c)
 
 
-def to_fixed(c: str | Column, scale: int = 6) -> Column:
-    """A double as a whole number of 10**-scale units, for exact addition."""
-    return F.floor(col(c) * F.lit(float(10**scale)) + F.lit(0.5)).cast("long")
+#: Money and fractional measures while they are added: exact, with room for sums far beyond any long.
+FIXED = "decimal(28,10)"
+
+
+def to_fixed(c: str | Column) -> Column:
+    """A double as an exact decimal with ten places, for exact addition."""
+    return col(c).cast(FIXED)
 
 
-def from_fixed(c: str | Column, scale: int = 6) -> Column:
-    return col(c).cast("double") / F.lit(float(10**scale))
+def from_fixed(c: str | Column) -> Column:
+    return col(c).cast("double")
 
 
-def exact_sum(c: str | Column, scale: int = 6) -> Column:
-    """Sum of a money or fractional measure, added in fixed point.
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a money or fractional measure, added as decimals.
 
     Adding doubles depends on row order, so partitions would change the last
-    bits of a total. Summing whole micro-units as longs is exact and
-    order-free; NULLs are skipped and an all-NULL group gives NULL.
+    bits of a total. Decimal sums are exact and order-free; NULLs are skipped
+    and an all-NULL group gives NULL.
     """
-    return from_fixed(F.sum(to_fixed(c, scale)), scale)
+    return from_fixed(F.sum(to_fixed(c)))

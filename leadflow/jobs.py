@@ -2,14 +2,16 @@
 
 The folder holds one ``<table>.parquet`` per raw export and lookup. Report
 jobs return a lazy DataFrame of the result; refresh and stream jobs write
-their outputs first and return what they wrote. Jobs that store data place
-it under a fresh folder inside the session's checkpoint directory
-(``spark.checkpoint.dir``), the shared location the cluster provides, or
-inside the session's warehouse directory when no checkpoint directory is set.
+their outputs first and return what they wrote. Set ``spark.leadflow.root`` to a
+shared folder to give stored tables and streams a lasting home: each input
+folder has its own place there, a later run replaces an earlier one, and a
+stream resumes. Without it, each run gets a fresh folder inside the session's
+checkpoint directory, or inside its warehouse where there is none.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,11 @@ def model(spark: SparkSession, folder: str) -> FunnelModel:
     return FunnelModel(load_inputs(spark, folder))
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the session's checkpoint directory, else under its warehouse directory."""
+def work_dir(spark: SparkSession, folder: str, purpose: str) -> str:
+    """The input folder's place under ``spark.leadflow.root``; without that setting, a new folder of the session."""
+    root = spark.conf.get("spark.leadflow.root", None)
+    if root:
+        return f"{root.rstrip('/')}/{purpose}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:12]}"
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/leadflow-{purpose}-{uuid.uuid4().hex[:12]}"
 
@@ -278,32 +283,32 @@ def staging_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild every output; returns one row count per output."""
-    return refresh.full_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, "store"))
+    return refresh.full_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, folder, "store"))
 
 
 def crm_funnel_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild and store the lead entities, the five facts and both funnels; returns their row counts."""
-    return refresh.crm_funnel_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, "store"))
+    return refresh.crm_funnel_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, folder, "store"))
 
 
 def ad_spend_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild and store daily platform cost, daily cost per channel and monthly cost per visit; returns row counts."""
-    return refresh.ad_spend_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, "store"))
+    return refresh.ad_spend_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, folder, "store"))
 
 
 def sales_rep_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild and store the monthly rep scorecard (by month, sorted by rep name); returns the stored rows."""
-    return refresh.sales_rep_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, "store"))
+    return refresh.sales_rep_refresh(spark, load_inputs(spark, folder), root or work_dir(spark, folder, "store"))
 
 
 def seed_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the four lookups as string tables without leading white space; returns their row counts."""
-    return refresh.seed_load(spark, load_inputs(spark, folder), root or work_dir(spark, "store"))
+    return refresh.seed_load(spark, load_inputs(spark, folder), root or work_dir(spark, folder, "store"))
 
 
 def ad_cost_daily_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the daily-cost stream over the exports until all rows are in; returns the kept table."""
-    root = root or work_dir(spark, "stream")
+    root = root or work_dir(spark, folder, "stream")
     inputs: Inputs = load_inputs(spark, folder)
     query = daily.ad_cost_daily_stream(
         spark, stream_path(folder, "google_campaign_stats"), stream_path(folder, "meta_insights"),
@@ -315,7 +320,7 @@ def ad_cost_daily_stream(spark: SparkSession, folder: str, root: str | None = No
 
 def stage_changes_daily_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the stage-change stream until all rows are in; returns the kept table."""
-    root = root or work_dir(spark, "stream")
+    root = root or work_dir(spark, folder, "stream")
     query = daily.stage_changes_daily_stream(
         spark, stream_path(folder, "crm_stage_history"), f"{root}/stage_changes_daily",
         f"{root}/_checkpoint_stage_changes_daily",

@@ -115,7 +115,7 @@ def cost_rows(google_daily: DataFrame, meta_rows: DataFrame) -> DataFrame:
     ``google_daily`` is ``google_campaign_daily`` (one row per day and
     described campaign) and ``meta_rows`` is ``meta_metrics``; either may be
     a stored copy, so a refresh reads the raw stats once. ``_fixed`` is the
-    cost in whole micro-units. Every cost report aggregates these rows.
+    cost as an exact decimal. Every cost report aggregates these rows.
     """
     google = google_daily.select("date", "channel", F.lit("google").alias("platform"),
                                  to_fixed("cost_stats").alias("_fixed"))

@@ -72,7 +72,7 @@ def staging_refresh(inputs: Inputs) -> DataFrame:
     """Publish the seven staging outputs as views; returns their row counts."""
     model = FunnelModel(inputs)
     views = {n: publish_view(getattr(model, n), n) for n in STAGING_OUTPUTS}
-    return row_counts(views)
+    return row_counts(views, evaluate=True)
 
 
 def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
@@ -85,8 +85,9 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
         "cost_per_scheduled_visit", "sales_rep_monthly",
     ]:
         _write(run, model, name)
+    staged = row_counts(views, evaluate=True).collect()  # seven rows; an unreadable value stops the run before it is published
     run.commit()
-    return row_counts(views).unionByName(run.row_counts())
+    return spark.createDataFrame(staged, "table_name string, row_count long").unionByName(run.row_counts())
 
 
 def crm_funnel_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:

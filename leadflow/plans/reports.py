@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import (
+    FIXED,
     exact_sum,
     from_fixed,
     id_string,
@@ -79,9 +80,10 @@ def _event_rows(lead_table: DataFrame, rules: FunnelRules, key: list[str] | None
     """
     key = key or []
     sched = is_scheduled(rules)
+    done = is_completed(rules)
     won = is_won(rules)
     zero = F.lit(0)
-    none = F.lit(None).cast("long")
+    none = F.lit(None).cast(FIXED)
 
     def role(on: Column, month: Column, lead, qual, s, c, w, amount) -> Column:
         return F.struct(
@@ -92,7 +94,8 @@ def _event_rows(lead_table: DataFrame, rules: FunnelRules, key: list[str] | None
     roles = F.array(
         role(F.lit(not steps_only), month_start("date_create_contact"), F.lit(1),
              _flag(F.coalesce(F.col("is_qualified"), F.lit(False))), zero, zero, zero, none),
-        role(sched, month_start(visit_date()), zero, zero, F.lit(1), _flag(is_completed(rules)), zero, none),
+        role(F.coalesce(sched, F.lit(False)) | F.coalesce(done, F.lit(False)), month_start(visit_date()), zero, zero,
+             _flag(sched), _flag(done), zero, none),
         role(won, month_start("date_closed_lead"), zero, zero, zero, zero, F.lit(1), to_fixed("total_amount")),
     )
     return lead_table.select(*key, F.inline(roles)).where(F.col("on")).drop("on")
@@ -211,7 +214,7 @@ def funnel_by_label_month(lead_table: DataFrame, lookup: Lookup, attr: str, labe
         )
 
     tags = F.array(
-        tag(guarded, F.lit(1), zero, zero, zero, zero, F.lit(None).cast("long")),
+        tag(guarded, F.lit(1), zero, zero, zero, zero, F.lit(None).cast(FIXED)),
         tag(F.col("_u"), zero, _flag(F.coalesce(F.col("is_qualified"), F.lit(False))), _flag(is_scheduled(rules)),
             _flag(is_completed(rules)), _flag(won), F.when(won, to_fixed("total_amount"))),
     )
@@ -285,20 +288,16 @@ def campaign_lead_attribution(lead_table: DataFrame, google_daily: DataFrame, me
     the latter). Both sides are aggregated before the join, so it joins one
     row per campaign.
     """
-    from leadflow.operators.relational import asc, first_per_key
-
     google = google_daily.groupBy("campaign_id").agg(
         F.min("campaign_name").alias("campaign_name"),
         F.sum(to_fixed("cost_stats")).alias("_cost"),
         F.sum("clicks").alias("clicks"),
     ).select(F.lit(rules.google_platform).alias("platform"), "campaign_id", "campaign_name", "_cost", "clicks")
-    meta_named = first_per_key(
-        meta_rows.select("campaign_id", "campaign_name").where(F.col("campaign_id").isNotNull()),
-        ["campaign_id"], [asc("campaign_name")],
-    )
     meta = meta_rows.groupBy("campaign_id").agg(
-        F.sum(to_fixed("cost")).alias("_cost"), F.sum("clicks").alias("clicks")
-    ).join(meta_named, "campaign_id", "left").select(
+        F.min("campaign_name").alias("campaign_name"),
+        F.sum(to_fixed("cost")).alias("_cost"),
+        F.sum("clicks").alias("clicks"),
+    ).select(
         F.lit(rules.meta_platform).alias("platform"), "campaign_id", "campaign_name", "_cost", "clicks"
     )
     spend = google.unionByName(meta)

@@ -145,10 +145,22 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(row["path"]).select(*schema.fieldNames())
 
 
-def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One (table_name, row_count) row per table, as a lazy union of counts."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-             for n, df in tables.items()]
+def row_counts(tables: dict[str, DataFrame], evaluate: bool = False) -> DataFrame:
+    """One (table_name, row_count) row per table, as a lazy union of counts.
+
+    ``evaluate`` computes every column of every row while counting, so that a
+    view with a value that cannot be read fails here and not at its readers.
+    """
+    def count(name: str, df: DataFrame) -> DataFrame:
+        n = F.count(F.lit(1)).alias("row_count")
+        if not evaluate:
+            return df.agg(n).select(F.lit(name).alias("table_name"), "row_count")
+        # The digest decides nothing, but Spark must compute it from all columns.
+        both = df.agg(n, F.bit_xor(F.xxhash64(*df.columns)).alias("digest"))
+        return both.select(F.lit(name).alias("table_name"),
+                           F.when(F.col("digest").isNull(), F.lit(0)).otherwise(F.col("row_count")).alias("row_count"))
+
+    parts = [count(n, df) for n, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

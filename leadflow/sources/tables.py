@@ -44,13 +44,16 @@ def table_path(folder: str, name: str) -> str:
 def source_scan(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw export or lookup from ``folder`` by its logical name.
 
-    The reader gets the declared schema, so Spark infers nothing from file
-    footers; a file column whose stored type cannot be read as the declared
-    type fails the job, and a declared column absent from the files reads as
-    NULL.
+    A declared column that the files lack is an error. Where the files store a
+    column with another type, its values are cast, and a value that the
+    declared type cannot hold fails the job.
     """
     schema = RAW_SCHEMAS.get(name) or LOOKUP_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    files = spark.read.parquet(table_path(folder, name))
+    stored = {f.name: f.dataType for f in files.schema.fields}
+    same = all(stored.get(f.name) == f.dataType or isinstance(stored.get(f.name), TimestampNTZType)
+               and isinstance(f.dataType, TimestampType) for f in schema.fields)
+    return spark.read.schema(schema).parquet(table_path(folder, name)) if same else conform(files, schema)
 
 
 class Inputs:

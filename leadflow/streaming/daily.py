@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadflow.functions.columns import from_fixed, id_string, to_fixed, utc_date
+from leadflow.functions.columns import FIXED, from_fixed, id_string, micros_to_currency, to_fixed, utc_date
 from leadflow.plans.staging import campaign_descriptors
 from leadflow.rules import DEFAULT_RULES, FunnelRules
 from leadflow.schemas import RAW_SCHEMAS
@@ -55,10 +55,10 @@ def ad_cost_daily_stream(
     described = campaign_descriptors(google_campaigns).select("campaign_id")
     google = _source(spark, google_stats_path, "google_campaign_stats", files_per_trigger).join(
         described, "campaign_id", "inner"
-    ).select(F.col("segments_date").alias("date"), F.col("metrics_cost_micros").alias("_g"),
-             F.lit(None).cast("long").alias("_m"))
+    ).select(F.col("segments_date").alias("date"), to_fixed(micros_to_currency("metrics_cost_micros")).alias("_g"),
+             F.lit(None).cast(FIXED).alias("_m"))
     meta = _source(spark, meta_insights_path, "meta_insights", files_per_trigger).select(
-        F.col("metric_date").alias("date"), F.lit(None).cast("long").alias("_g"),
+        F.col("metric_date").alias("date"), F.lit(None).cast(FIXED).alias("_g"),
         to_fixed(F.coalesce(F.col("spend"), F.lit(0.0))).alias("_m"),
     )
     sums = google.unionByName(meta).groupBy("date").agg(F.sum("_g").alias("_g"), F.sum("_m").alias("_m"))
