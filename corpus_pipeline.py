@@ -20,6 +20,17 @@ from leadflow.llm.quality import judge_documents
 from leadflow.llm.queries import END_ID, read, tokenizer_definition
 
 
+#: Rows that Spark hands to a Python process at a time, unless the session sets its own number.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Documents are long rows: keep few of them in memory at once."""
+    if spark.conf.get(_BATCH_SETTING) == "10000":  # Spark's default
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def _carried(docs: DataFrame) -> DataFrame:
     """The columns that operators read, with the whole row beside them, so that no column name can clash."""
     return docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
@@ -27,11 +38,13 @@ def _carried(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
+    _small_batches(spark)
     return judge_documents(_carried(docs)).where("quality.kept").select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that a document with a smaller id has too; n_chars follows the text."""
+    _small_batches(spark)
     cleaned = drop_repeated_lines(_carried(docs), LineIndex.build(docs))
     document = F.col("document").withField("text", F.when(F.col("text").isNotNull(), F.col("lines.text")))
     if "n_chars" in docs.columns:
@@ -42,18 +55,21 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id."""
+    _small_batches(spark)
     surplus = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    _small_batches(spark)
     leaks = find_passages(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and pack them into training sequences."""
+    _small_batches(spark)
     return pack_documents(docs, tokenizer_definition(), END_ID)
 
 

@@ -18,7 +18,7 @@ from leadflow.llm.wordhash import TextSlice
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 1000
 #: The kept words are forgotten when there are more than this; they are then tokenized again.
-_MAX_KEPT_WORDS = 1_500_000
+_MAX_KEPT_WORDS = 1_000_000
 
 _IS_ALNUM = np.zeros(256, bool)
 _IS_ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True

@@ -9,12 +9,15 @@ temporary arrays small however long the texts are.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
 SLICE_BYTES = 1_000_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -100,7 +103,10 @@ class TextSlice:
 
 
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a string column into slices of about slice_bytes; a longer text is a slice of its own. Null is empty."""
+    """Cut a string column into slices of about slice_bytes; a longer text is a slice of its own. Null is empty.
+
+    After the last slice, freed memory goes back to the system, so that idle worker processes stay small.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -115,6 +121,9 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
         end = min(max(end, row + 1), len(column))
         yield TextSlice(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
+    pa.default_memory_pool().release_unused()
+    if _trim_heap is not None:
+        _trim_heap(0)
 
 
 def shingles(words: np.ndarray, first_word: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
