@@ -6,8 +6,8 @@
 (``leadflow.zip`` is the ``leadflow`` folder zipped, so executors and the
 submitted script can import the package.)
 
-Report jobs write their result as Parquet to ``--out`` (replacing it) or
-print ``--show`` rows. Refresh and stream jobs store their tables under
+Report jobs write their result as Parquet to ``--out``, which must not exist
+yet, or print ``--show`` rows. Refresh and stream jobs store their tables under
 ``--out`` (default: a new folder in the session's checkpoint or warehouse
 directory) and print the row counts they return.
 """
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     stores = "root" in inspect.signature(fn).parameters
     result = fn(spark, args.folder, args.out) if stores else fn(spark, args.folder)
     if args.out and not stores:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

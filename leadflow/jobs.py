@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadflow.plans import checks, refresh
 from leadflow.plans.model import FunnelModel
+from leadflow.sources.sinks import TableStore
 from leadflow.sources.tables import Inputs, load_inputs
 from leadflow.streaming import daily
 
@@ -272,8 +273,11 @@ def lead_response_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def funnel_invariant_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each consistency law of the funnel and cost outputs, holding or not."""
-    return checks.funnel_invariant_checks(model(spark, folder))
+    """Each consistency law of the funnel and cost outputs, holding or not. Outputs that several laws read are stored first."""
+    built, run = model(spark, folder), TableStore(spark, work_dir(spark, folder, "checks")).begin()
+    for name in ("leads", "google_campaign_daily", "meta_metrics"):
+        run.write(name, getattr(built, name))
+    return checks.funnel_invariant_checks(built.with_stored(**{n: run.read(n) for n in run.written}))
 
 
 def staging_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,18 +316,17 @@ def ad_cost_daily_stream(spark: SparkSession, folder: str, root: str | None = No
     inputs: Inputs = load_inputs(spark, folder)
     query = daily.ad_cost_daily_stream(
         spark, stream_path(folder, "google_campaign_stats"), stream_path(folder, "meta_insights"),
-        inputs.google_campaigns, f"{root}/ad_cost_daily", f"{root}/_checkpoint_ad_cost_daily",
+        inputs.google_campaigns, root, f"{root}/_checkpoint_ad_cost_daily",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/ad_cost_daily")
+    return TableStore(spark, root).read("ad_cost_daily")
 
 
 def stage_changes_daily_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Run the stage-change stream until all rows are in; returns the kept table."""
     root = root or work_dir(spark, folder, "stream")
     query = daily.stage_changes_daily_stream(
-        spark, stream_path(folder, "crm_stage_history"), f"{root}/stage_changes_daily",
-        f"{root}/_checkpoint_stage_changes_daily",
+        spark, stream_path(folder, "crm_stage_history"), root, f"{root}/_checkpoint_stage_changes_daily",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/stage_changes_daily")
+    return TableStore(spark, root).read("stage_changes_daily")

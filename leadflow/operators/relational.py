@@ -152,19 +152,27 @@ def sort_by_date(df: DataFrame, column: str, descending: bool = False) -> DataFr
     return df.orderBy(c.desc() if descending else c.asc())
 
 
-def left_join_splittable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left outer join written as an inner join plus the unmatched left rows.
-
-    Adaptive execution can split a skewed key on either side of an inner
-    join, but only on the preserved side of an outer join. When the right
-    side may repeat one key a very large number of times (copies of one
-    record), this form lets the hot key be split across tasks. Both joins
-    read the same shuffled inputs.
+# Copies of a joined row that one generated array stands for.
+COPY_BATCH = 4096
+
+
+def left_join_copies(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left outer join for a right side that may hold one row a very large number of times.
+
+    Equal right rows are counted, which Spark starts before the shuffle, so
+    they meet the left side as one row and are repeated after the join. The
+    copies are made in batches, which keeps the generated arrays small. Each
+    side is read once.
     """
-    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
-    matched = left.join(right, key, "inner")
-    unmatched = left.join(right.select(key), key, "left_anti").select("*", *missing)
-    return matched.unionByName(unmatched)
+    counted = right.groupBy(*right.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    joined = left.join(counted, key, "left").withColumn("_copies", F.coalesce("_copies", F.lit(1).cast("long")))
+    batches = F.sequence(F.lit(0).cast("long"), F.expr(f"(_copies - 1) div {COPY_BATCH}"))
+    in_batch = F.least(F.lit(COPY_BATCH).cast("long"), F.col("_copies") - F.col("_batch") * COPY_BATCH)
+    return (
+        joined.withColumn("_batch", F.explode(batches))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_batch)))
+        .drop("_copies", "_batch", "_copy")
+    )
 
 
 def next_later_time(rows: DataFrame, key: str, ts: str) -> DataFrame:

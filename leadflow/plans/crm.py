@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.columns import contains_any, lacks_all
 from leadflow.operators.relational import asc, desc, first_per_key
-from leadflow.plans.staging import contact_rows, deal_rows
+from leadflow.plans.staging import DEAL_COLUMNS, contact_rows, deal_rows
 from leadflow.rules import DEFAULT_RULES, FunnelRules
 
 LEAD_COLUMNS = [
@@ -158,9 +158,10 @@ def upsell_deals(crm_contacts: DataFrame, crm_deals: DataFrame, crm_deal_fields:
     to makes one hot key; adaptive execution splits that skewed partition of
     the deal side (``spark.sql.adaptive.skewJoin.enabled``).
     """
-    ups = deal_rows(crm_deals, crm_deal_fields, rules, rules.lead_pipelines).where(
+    needed = [c for c in DEAL_COLUMNS if c in UPSELL_COLUMNS and c != "contact_id"]
+    ups = deal_rows(crm_deals, crm_deal_fields, rules, rules.lead_pipelines, columns=needed).where(
         F.col("contact_key").isNotNull()
         & (F.col("source_id") == rules.upsell_source)
-    ).drop("contact_id")
+    )
     contacts = contact_rows(crm_contacts)
     return ups.join(contacts, "contact_key", "inner").select(*UPSELL_COLUMNS)

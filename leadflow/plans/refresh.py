@@ -72,7 +72,7 @@ def staging_refresh(inputs: Inputs) -> DataFrame:
     """Publish the seven staging outputs as views; returns their row counts."""
     model = FunnelModel(inputs)
     views = {n: publish_view(getattr(model, n), n) for n in STAGING_OUTPUTS}
-    return row_counts(views, evaluate=True)
+    return row_counts(views)
 
 
 def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
@@ -81,11 +81,11 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
     views = {n: publish_view(getattr(model, n), n) for n in STAGING_OUTPUTS}
     run = TableStore(spark, root).begin()
     model = _store(run, model, "leads", "google_campaign_daily", "meta_metrics")
-    for name in ENTITY_OUTPUTS + ["google_geo_metrics", "ad_cost_daily", "ad_cost_by_channel"] + CRM_MARTS + [
-        "cost_per_scheduled_visit", "sales_rep_monthly",
-    ]:
+    for name in ENTITY_OUTPUTS + ["google_geo_metrics", "ad_cost_daily", "ad_cost_by_channel"] + CRM_MARTS:
         _write(run, model, name)
-    staged = row_counts(views, evaluate=True).collect()  # seven rows; an unreadable value stops the run before it is published
+    model = _store(run, model, "cost_per_scheduled_visit")
+    _write(run, model, "sales_rep_monthly")
+    staged = row_counts(views).collect()  # seven rows; an unreadable value stops the run before it is published
     run.commit()
     return spark.createDataFrame(staged, "table_name string, row_count long").unionByName(run.row_counts())
 

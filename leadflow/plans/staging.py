@@ -6,6 +6,8 @@ repeated rows stay, because later steps define what a repeat means.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from leadflow.functions.columns import (
     week_start,
     zero_fill,
 )
-from leadflow.operators.relational import asc, first_per_key, left_join_splittable
+from leadflow.operators.relational import asc, first_per_key, left_join_copies
 from leadflow.rules import DEFAULT_RULES, FunnelRules
 
 DEAL_COLUMNS = [
@@ -67,19 +69,21 @@ def in_pipelines(pipelines: tuple[str, ...]) -> Column:
 
 # Custom-field columns in the order that picks one fields row of a deal.
 FIELD_ORDER = ["date_first_visit", "id_marketing_ghl", "campaign_name", "campaign_id", "canal_ghl"]
+FIELD_COLUMNS = [*FIELD_ORDER, "source_platform"]
 
 
 def deal_rows(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRules = DEFAULT_RULES,
-              pipelines: tuple[str, ...] | None = None, first_fields_only: bool = False) -> DataFrame:
+              pipelines: tuple[str, ...] | None = None, first_fields_only: bool = False,
+              columns: Sequence[str] = DEAL_COLUMNS) -> DataFrame:
     """``clean_deals`` plus the numeric contact id as ``contact_key``.
 
     The custom fields join on the raw numeric deal id, which hashes faster
     than its text form. Spark broadcasts the fields only while their
     estimated size is under the broadcast threshold; at scale, where they
-    grow with the deals, it is a shuffle join, written so that adaptive
-    execution can split a deal id repeated very many times in the fields.
-    ``pipelines`` keeps only deals of those pipelines, filtered before the
-    join. ``first_fields_only`` keeps one fields row per deal, the first by
+    grow with the deals, it is a shuffle join, in which equal fields rows
+    travel as one. ``pipelines`` keeps only deals of those pipelines, filtered
+    before the join, and ``columns`` says which columns the caller needs.
+    ``first_fields_only`` keeps one fields row per deal, the first by
     ``FIELD_ORDER`` (NULLs first), reduced before the join with map-side
     pre-aggregation; callers that pick one row per deal anyway use it.
     """
@@ -110,8 +114,8 @@ def deal_rows(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRul
         cf = first_per_key(cf, ["_deal_key"], [asc(c) for c in FIELD_ORDER])
         joined = d.join(cf, "_deal_key", "left")
     else:
-        joined = left_join_splittable(d, cf, "_deal_key")
-    return joined.select(*DEAL_COLUMNS, "contact_key")
+        joined = left_join_copies(d, cf.select("_deal_key", *[c for c in FIELD_COLUMNS if c in columns]), "_deal_key")
+    return joined.select(*columns, "contact_key")
 
 
 def clean_deals(crm_deals: DataFrame, crm_deal_fields: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:

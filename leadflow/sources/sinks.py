@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -41,8 +41,8 @@ def write_table(
     partition_by: str | None = None,
     order_by: Sequence[str] = (),
     writers: int | None = None,
-) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what is there.
+) -> int:
+    """Write ``df`` as Parquet at ``path``, which must not exist yet; returns the number of rows written.
 
     With a partition column the rows are first rebalanced on it: adaptive
     execution splits a month holding a large share of the rows into several
@@ -61,12 +61,15 @@ def write_table(
         out = out.repartition(writers, partition_by)
     elif partition_by:
         out = out.hint("rebalance", partition_by)
+    written = Observation()
+    out = out.observe(written, F.count(F.lit(1)).alias("n_rows"))
     if keys:
         out = out.sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite").format("parquet")
+    writer = out.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.save(path)
+    return written.get["n_rows"]
 
 
 @dataclass
@@ -77,6 +80,7 @@ class TableRun:
     run_id: str
     written: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.store.root}/runs/{self.run_id}/{name}"
@@ -84,7 +88,7 @@ class TableRun:
     def write(self, name: str, df: DataFrame, partition_by: str | None = None,
               order_by: Sequence[str] = (), writers: int | None = None) -> str:
         p = self.path(name)
-        write_table(df, p, partition_by, order_by, writers)
+        self.counts[name] = write_table(df, p, partition_by, order_by, writers)
         self.written[name] = p
         self.schemas[name] = df.schema
         return p
@@ -102,8 +106,8 @@ class TableRun:
         )
 
     def row_counts(self) -> DataFrame:
-        """(table_name, row_count) of every table of this run, read back from storage."""
-        return row_counts({n: self.read(n) for n in self.written})
+        """(table_name, row_count) of every table of this run, counted while it was written."""
+        return self.store.spark.createDataFrame(list(self.counts.items()), "table_name string, row_count long")
 
 
 class TableStore:
@@ -145,18 +149,15 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(row["path"]).select(*schema.fieldNames())
 
 
-def row_counts(tables: dict[str, DataFrame], evaluate: bool = False) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per table, as a lazy union of counts.
 
-    ``evaluate`` computes every column of every row while counting, so that a
-    view with a value that cannot be read fails here and not at its readers.
+    Every column of every row is computed while counting, so that a view with
+    a value that cannot be read fails here and not at its readers.
     """
     def count(name: str, df: DataFrame) -> DataFrame:
-        n = F.count(F.lit(1)).alias("row_count")
-        if not evaluate:
-            return df.agg(n).select(F.lit(name).alias("table_name"), "row_count")
         # The digest decides nothing, but Spark must compute it from all columns.
-        both = df.agg(n, F.bit_xor(F.xxhash64(*df.columns)).alias("digest"))
+        both = df.agg(F.count(F.lit(1)).alias("row_count"), F.bit_xor(F.xxhash64(*df.columns)).alias("digest"))
         return both.select(F.lit(name).alias("table_name"),
                            F.when(F.col("digest").isNull(), F.lit(0)).otherwise(F.col("row_count")).alias("row_count"))
 

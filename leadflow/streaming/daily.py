@@ -6,9 +6,10 @@ the state is one row per day (per pipeline and stage), bounded by the
 calendar rather than by the data. Files are taken oldest first; by default
 each micro-batch takes every file that has arrived, and ``files_per_trigger``
 caps that for smoother batches. Each micro-batch emits the complete
-result, which ``foreachBatch`` writes over the output table; rewriting the
-whole result makes a replayed batch harmless. The checkpoint keeps source
-offsets and state, so a restart neither loses nor double counts rows.
+result, which is written as a new run of a ``TableStore`` and then committed:
+readers see the old result or the new one, never a part, and a replayed
+batch is harmless. The checkpoint keeps source offsets and state, so a
+restart neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -21,11 +22,14 @@ from leadflow.functions.columns import FIXED, from_fixed, id_string, micros_to_c
 from leadflow.plans.staging import campaign_descriptors
 from leadflow.rules import DEFAULT_RULES, FunnelRules
 from leadflow.schemas import RAW_SCHEMAS
+from leadflow.sources.sinks import TableStore
 
 
-def _overwrite(path: str, select):
+def _publish(root: str, name: str, select):
     def write(batch: DataFrame, batch_id: int) -> None:
-        select(batch).write.mode("overwrite").parquet(path)
+        run = TableStore(batch.sparkSession, root).begin()
+        run.write(name, select(batch))
+        run.commit()
     return write
 
 
@@ -41,13 +45,13 @@ def ad_cost_daily_stream(
     google_stats_path: str,
     meta_insights_path: str,
     google_campaigns: DataFrame,
-    output_path: str,
+    store_root: str,
     checkpoint_path: str,
     rules: FunnelRules = DEFAULT_RULES,
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps daily Google, Meta and total cost in ``output_path``.
+    """Start the stream that keeps daily Google, Meta and total cost as table ``ad_cost_daily`` of the store.
 
     Google rows count only for campaigns described in the static
     ``google_campaigns`` lookup (a stream-static join).
@@ -69,7 +73,7 @@ def ad_cost_daily_stream(
         return batch.select("date", g.alias("google_cost"), m.alias("meta_cost"), (g + m).alias("total_cost"))
 
     writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(
-        _overwrite(output_path, finish)
+        _publish(store_root, "ad_cost_daily", finish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -78,19 +82,19 @@ def ad_cost_daily_stream(
 def stage_changes_daily_stream(
     spark: SparkSession,
     stage_history_path: str,
-    output_path: str,
+    store_root: str,
     checkpoint_path: str,
     available_now: bool = True,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps stage changes per day, pipeline and stage in ``output_path``."""
+    """Start the stream that keeps stage changes per day, pipeline and stage as table ``stage_changes_daily`` of the store."""
     changes = _source(spark, stage_history_path, "crm_stage_history", files_per_trigger).select(
         utc_date("created_time").alias("created_time_stage_id"),
         id_string("pipeline_id").alias("funnel_id"),
         F.col("stage_id").alias("stage_id_history"),
     ).groupBy("created_time_stage_id", "funnel_id", "stage_id_history").agg(F.count(F.lit(1)).alias("changes"))
     writer = changes.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(
-        _overwrite(output_path, lambda b: b)
+        _publish(store_root, "stage_changes_daily", lambda b: b)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

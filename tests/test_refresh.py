@@ -1,6 +1,11 @@
-"""Refresh jobs write whole outputs, counted from storage."""
+"""Refresh jobs write whole outputs in their layouts, and count them while writing."""
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from leadflow import jobs
+from leadflow.plans.refresh import MART_LAYOUT
 from leadflow.sources.sinks import TableStore
 
 
@@ -12,6 +17,12 @@ def test_full_refresh_counts_match_queries(spark, data_dir, tmp_path):
         assert counts[name] == getattr(jobs, name)(spark, folder).count()
     store = TableStore(spark, str(tmp_path))
     assert store.read("funnel_by_cohort").count() == counts["funnel_by_cohort"]
+    for name, (part, order) in MART_LAYOUT.items():
+        files = list(Path(store.current_path(name)).rglob("*.parquet"))
+        assert files and all(f.parent.name.startswith(f"{part}=") for f in files)
+        for f in files if order else []:
+            rows = [tuple((r[c] is not None, r[c] or "") for c in order) for r in pq.ParquetFile(f).read(columns=list(order)).to_pylist()]
+            assert rows == sorted(rows)
 
 
 def test_rerun_writes_same_contents(spark, data_dir, tmp_path):

@@ -1,20 +1,41 @@
 """Hot keys: a deal whose custom fields are copied thousands of times, and NULL keys."""
 
+import contextlib
+import io
 from datetime import datetime, timezone
 
-from leadflow.operators.relational import left_join_splittable
+import pytest
+
+from leadflow import jobs
+from leadflow.operators.relational import COPY_BATCH, left_join_copies
 from leadflow.plans.crm import leads
 from leadflow.plans.staging import clean_deals
 from leadflow.schemas import RAW_SCHEMAS
 from leadflow.sources.tables import Inputs
 
 
-def test_splittable_left_join_equals_left_join(spark):
+def test_left_join_copies_equals_left_join(spark):
     left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d")], "k int, l string")
-    right = spark.createDataFrame([(1, "x")] * 500 + [(2, "y"), (None, "z"), (4, "w")], "k int, r string")
+    right = spark.createDataFrame(
+        [(1, "x")] * (2 * COPY_BATCH + 1) + [(1, None)] * COPY_BATCH + [(2, "y"), (None, "z"), (4, "w")], "k int, r string")
     want = sorted(map(tuple, left.join(right, "k", "left").collect()), key=repr)
-    got = sorted(map(tuple, left_join_splittable(left, right, "k").collect()), key=repr)
-    assert got == want
+    got = left_join_copies(left, right, "k")
+    assert got.columns == ["k", "l", "r"]
+    assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+@pytest.mark.parametrize("job", [jobs.clean_deals, jobs.upsell_deals])
+def test_deals_and_fields_are_read_once(spark, data_dir, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shown = io.StringIO()
+        with contextlib.redirect_stdout(shown):
+            job(spark, f"{data_dir}/odd").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for table in ("crm_deals", "crm_deal_fields"):
+        assert shown.getvalue().count(f"{table}.parquet") == 1
 
 
 def test_hot_deal_in_custom_fields(spark):
