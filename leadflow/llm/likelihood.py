@@ -35,6 +35,7 @@ KEPT_TEXTS = 1024
 #: Sixteenths of the training documents that each round of averaging learns from.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
 SCORE_BYTES = 6_000_000
+TRAIN_BYTES = 1_000_000
 
 
 def _text_words(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +144,7 @@ def train(docs: DataFrame, table: WordTable, share: Column, text: str = "text")
             trainer = Trainer(Model({k: w.copy() for k, w in weights.items()}, edges))
             reader, recent = table.reader(), []
             for batch in batches:
-                for part in text_slices(batch.column(0)):
+                for part in text_slices(batch.column(0), TRAIN_BYTES):
                     words, first = _text_words(part)
                     texts = np.split(reader.look_up(words)[1], first[1:-1])
                     _learn_all(trainer, texts)

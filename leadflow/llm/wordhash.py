@@ -3,8 +3,8 @@
 Words are runs of bytes outside the ASCII white space set (space and 0x09-0x0D),
 which never splits a multi-byte character. Each word gets a 64-bit hash of its
 bytes, with A-Z folded to a-z on request, so equal words have equal hashes on
-every machine. All work is numpy over slices of a few megabytes, which keeps
-temporary arrays small however long the texts are.
+every machine. All work is numpy over small slices, which keeps temporary
+arrays small however many texts there are.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 
 _trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _PRIME_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -98,7 +98,8 @@ class TextSlice:
         up, down = _powers_to(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         codes = mix((_BYTE_CODE_FOLDED if fold_case else _BYTE_CODE) + np.uint64(salt))[self.data]
-        np.cumsum(codes * up[:len(codes)], out=sums[1:])
+        codes *= up[:len(codes)]
+        np.cumsum(codes, out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
