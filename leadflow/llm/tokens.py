@@ -7,6 +7,7 @@ seen, so a word is tokenized once per process instead of once per occurrence.
 
 from __future__ import annotations
 
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ class WordTokenizer:
     """Tokenizes slices of texts with a tokenizer given as its JSON definition."""
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already, and each thread would keep memory
         self.tokenizer = Tokenizer.from_str(definition)
         self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -46,9 +48,9 @@ class WordTokenizer:
         result: list = [None] * len(words)
         plain = [k for k, o in enumerate(odd) if not o]
         groups = [plain[k:k + _WORDS_PER_CALL] for k in range(0, len(plain), _WORDS_PER_CALL)]
-        joined = [f" {_SEPARATOR} ".join(words[k] for k in g) for g in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, np.uint32)
+        for group in groups:
+            joined = f" {_SEPARATOR} ".join(words[k] for k in group)
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(ids == self.separator[0])
             for k, start, end in zip(group, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
                 result[k] = ids[start:end]
