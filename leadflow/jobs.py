@@ -16,11 +16,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.plans import checks, refresh
+from leadflow.plans import checks, exports, history, refresh
 from leadflow.plans.model import FunnelModel
 from leadflow.sources.sinks import TableStore
 from leadflow.sources.tables import Inputs, load_inputs
-from leadflow.streaming import daily
+from leadflow.streaming import current_stage, daily
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -272,6 +272,29 @@ def lead_response_days(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).lead_response_days
 
 
+def pipeline_month_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals and their amount standing in each stage at the end of each month."""
+    inputs = load_inputs(spark, folder)
+    return history.pipeline_month_end(inputs.crm_stage_history, inputs.crm_deals)
+
+
+def cohort_revenue_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """What each monthly cohort of contacts has bought, by months since first contact."""
+    inputs = load_inputs(spark, folder)
+    return history.cohort_revenue_by_age(inputs.crm_contacts, inputs.crm_deals)
+
+
+def repeated_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly ad cost per export table, and how much of it comes from exact copies of rows."""
+    return exports.repeated_ad_spend(load_inputs(spark, folder))
+
+
+def export_checks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Test the exports for repeated keys, broken references and impossible values; store the failing rows."""
+    store = TableStore(spark, root or work_dir(spark, folder, "export-checks"))
+    return exports.export_checks(load_inputs(spark, folder), store.begin())
+
+
 def funnel_invariant_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Each consistency law of the funnel and cost outputs, holding or not. Outputs that several laws read are stored first."""
     built, run = model(spark, folder), TableStore(spark, work_dir(spark, folder, "checks")).begin()
@@ -330,3 +353,12 @@ def stage_changes_daily_stream(spark: SparkSession, folder: str, root: str | Non
     )
     query.awaitTermination()
     return TableStore(spark, root).read("stage_changes_daily")
+
+
+def deal_current_stage_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the current-stage stream until all rows are in; returns one row per deal."""
+    root = root or work_dir(spark, folder, "stream")
+    current_stage.deal_current_stage_stream(
+        spark, stream_path(folder, "crm_stage_history"), root, f"{root}/_checkpoint_deal_current_stage",
+    ).awaitTermination()
+    return current_stage.deal_current_stage(TableStore(spark, root))

@@ -10,7 +10,10 @@ does, so both sides give the same doubles.
 
 from __future__ import annotations
 
+from leadflow.plans.exports import EXPORT_CHECKS_SQL, REPEATED_AD_SPEND_SQL
+from leadflow.plans.history import COHORT_REVENUE_BY_AGE_SQL, PIPELINE_MONTH_END_SQL
 from leadflow.rules import DEFAULT_RULES
+from leadflow.streaming.current_stage import DEAL_CURRENT_STAGE_SQL
 
 
 def _utc_date(x: str) -> str:
@@ -645,3 +648,10 @@ _QUERY_STEPS = {
 }
 
 ORACLE_SQL: dict[str, str] = {q: query_sql(q, s) for q, s in _QUERY_STEPS.items()}
+ORACLE_SQL |= {
+    "pipeline_month_end": PIPELINE_MONTH_END_SQL,
+    "cohort_revenue_by_age": COHORT_REVENUE_BY_AGE_SQL,
+    "export_checks": EXPORT_CHECKS_SQL,
+    "repeated_ad_spend": REPEATED_AD_SPEND_SQL,
+    "deal_current_stage_stream": DEAL_CURRENT_STAGE_SQL,
+}

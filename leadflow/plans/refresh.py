@@ -14,11 +14,15 @@ the stored tables, not from the raw exports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadflow.operators.relational import sort_by_date
 from leadflow.plans.model import FunnelModel
-from leadflow.sources.seeds import strip_leading_space
+from leadflow.schemas import LOOKUP_SCHEMAS, LOOKUP_TABLES
+from leadflow.sources.seeds import read_seed_csv, strip_leading_space
 from leadflow.sources.sinks import TableRun, TableStore, publish_view, row_counts
 from leadflow.sources.tables import Inputs
 
@@ -127,7 +131,27 @@ def sales_rep_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFra
 def seed_load(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
     """Store the four lookups as string tables without leading white space; returns their row counts."""
     run = TableStore(spark, root).begin()
-    for name in ["dim_channel", "dim_stage", "dim_sales_rep", "dim_geo"]:
+    for name in LOOKUP_TABLES:
         run.write(name, strip_leading_space(getattr(inputs, name)))
     run.commit()
     return run.row_counts()
+
+
+def lookup_csv_load(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Store the four lookups from ``<folder>/<name>.csv``; returns all their rows, marking codes listed more than once.
+
+    Every value stays text, an empty one an empty string; only leading white space goes.
+    """
+    run = TableStore(spark, root).begin()
+    for name in LOOKUP_TABLES:
+        run.write(name, strip_leading_space(read_seed_csv(spark, f"{folder}/{name}.csv", LOOKUP_SCHEMAS[name]).fillna("")))
+    run.commit()
+
+    def listed(name: str) -> DataFrame:
+        rows = run.read(name)
+        code, *others = rows.columns
+        uses = rows.groupBy(code).agg(F.count(F.lit(1)).alias("_n"))
+        return rows.join(uses, code).select(F.lit(name).alias("table_name"), F.col(code).alias("code"),
+                                            F.array(*others).alias("attributes"), (F.col("_n") > 1).alias("repeated"))
+
+    return reduce(DataFrame.unionByName, map(listed, LOOKUP_TABLES))

@@ -101,19 +101,23 @@ def _event_rows(lead_table: DataFrame, rules: FunnelRules, key: list[str] | None
     return lead_table.select(*key, F.inline(roles)).where(F.col("on")).drop("on")
 
 
-def funnel_by_event_date(lead_table: DataFrame, channel_cost_fixed: DataFrame,
-                         rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
-    """Visits counted in the visit month and wins in the close month; leads in the creation month."""
-    dated = _event_rows(lead_table, rules).where(F.col("month").isNotNull())
-    monthly = dated.groupBy("month").agg(
+def monthly_events(lead_table: DataFrame, rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+    """Funnel steps per month of the event, the amount still in fixed point; months without new contacts included."""
+    return _event_rows(lead_table, rules).where(F.col("month").isNotNull()).groupBy("month").agg(
         F.sum("lead").cast("long").alias("total_contacts"),
         F.sum("qualified").cast("long").alias("total_leads_cualificados"),
         F.sum("scheduled").cast("long").alias("total_visitas_agendadas"),
         F.sum("completed").cast("long").alias("total_visitas_efectivas"),
         F.sum("won").cast("long").alias("total_deals_ganados"),
-        F.coalesce(from_fixed(F.sum("amount")), F.lit(0.0)).alias("total_amount"),
-    ).where(F.col("total_contacts") > 0)
-    return _with_cost(monthly, monthly_cost(channel_cost_fixed))
+        F.sum("amount").alias("total_amount"),
+    )
+
+
+def funnel_by_event_date(lead_table: DataFrame, channel_cost_fixed: DataFrame,
+                         rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+    """Visits counted in the visit month and wins in the close month; leads in the creation month."""
+    monthly = monthly_events(lead_table, rules).withColumn("total_amount", F.coalesce(from_fixed("total_amount"), F.lit(0.0)))
+    return _with_cost(monthly.where(F.col("total_contacts") > 0), monthly_cost(channel_cost_fixed))
 
 
 def cost_per_scheduled_visit(lead_table: DataFrame, channel_cost_fixed: DataFrame,

@@ -12,8 +12,8 @@ from leadflow.functions.columns import ltrimmed
 def read_seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A UTF-8 CSV with a header, every column read as declared (strings keep leading zeros).
 
-    Quoted values may contain commas; white space before an opening quote is
-    tolerated.
+    Quoted values may contain commas and line breaks; white space before an
+    opening quote is tolerated.
     """
     return (
         spark.read.schema(schema)
@@ -21,6 +21,7 @@ def read_seed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFra
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", True)
         .option("mode", "FAILFAST")
         .csv(path)

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -125,6 +126,15 @@ class TableStore:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
 
+    def is_empty(self) -> bool:
+        """True before the first commit."""
+        try:
+            return self.commits().isEmpty()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return True
+
     def _latest(self, name: str):
         latest = (
             self.commits()
@@ -148,6 +158,14 @@ class TableStore:
         schema = StructType.fromJson(json.loads(row["schema_json"]))
         return self.spark.read.schema(schema).parquet(row["path"]).select(*schema.fieldNames())
 
+    def history(self, name: str) -> DataFrame:
+        """The rows of every committed version of ``name``, for tables that grow by one part per run."""
+        parts = self.commits().where(F.col("table_name") == name).select("path", "schema_json").collect()  # a row per run
+        if not parts:
+            raise KeyError(f"no committed table {name} in {self.root}")
+        schema = StructType.fromJson(json.loads(parts[0]["schema_json"]))
+        return self.spark.read.schema(schema).parquet(*[p["path"] for p in parts])
+
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per table, as a lazy union of counts.

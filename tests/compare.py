@@ -13,6 +13,7 @@ from leadflow.schemas import ALL_TABLES
 _DUCK_TO_SPARK = {
     "VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "DATE": "date",
     "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp",
+    "VARCHAR[]": "array<string>",
 }
 
 
@@ -26,7 +27,7 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def compare(spark_df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) -> list[str]:

@@ -1,5 +1,7 @@
 """Each query against its reference SQL in DuckDB, on the odd tables and at sf0.01."""
 
+from inspect import isfunction
+
 import pytest
 
 from compare import compare, duck_connection
@@ -36,6 +38,6 @@ def test_sf001(spark, sf001, name):
 
 def test_every_job_has_reference_sql_or_a_test():
     untested_here = {"funnel_invariant_checks", "campaign_lead_attribution"}
-    names = {n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))}
-    names -= {"model", "work_dir", "stream_path", "load_inputs", "DataFrame", "SparkSession", "FunnelModel", "Inputs"}
+    names = {n for n, f in vars(jobs).items() if isfunction(f) and f.__module__ == jobs.__name__}
+    names -= {"model", "work_dir", "stream_path"}
     assert names - set(ORACLE_SQL) == untested_here
