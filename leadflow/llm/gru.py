@@ -151,27 +151,26 @@ def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:
 
 
 class Trainer:
-    """Adam on the windows of batches of texts. Every text is read in whole; every `stride`-th window is learned from."""
+    """Adam on batches of texts. Every window is learned from."""
 
-    def __init__(self, model: Model, rate: float = 0.01, stride: int = 8):
-        self.model, self.rate, self.stride, self.turn, self.learned, self.updates = model, rate, stride, 0, 0, 0
+    def __init__(self, model: Model, rate: float = 0.01):
+        self.model, self.rate, self.turn, self.learned, self.updates = model, rate, 0, 0, 0
         self.mean = {k: np.zeros_like(w) for k, w in model.weights.items()}
         self.square = {k: np.zeros_like(w) for k, w in model.weights.items()}
 
     def learn(self, texts: list[np.ndarray]) -> None:
         texts = sorted(texts, key=len, reverse=True)
         state = np.zeros((len(texts), HIDDEN), np.float32)
-        for number, (live, words, before, real) in enumerate(_windows(texts), self.turn):
-            steps: list | None = [] if number % self.stride == 0 else None
+        for live, words, before, real in _windows(texts):
+            gradients = {k: np.zeros_like(w) for k, w in self.model.weights.items()}
+            steps: list = []
             states, state = self.model.read(state[:live], before, steps)
-            if steps is not None:
-                gradients = {k: np.zeros_like(w) for k, w in self.model.weights.items()}
-                flat = states.transpose(1, 0, 2)
-                _, back = self.model.log_likelihood(flat[real], words[real], gradients)
-                above = np.zeros_like(flat)
-                above[real] = back
-                self.model.backward(steps, before, above.transpose(1, 0, 2), gradients)
-                self._update(gradients, int(real.sum()))
+            flat = states.transpose(1, 0, 2)
+            _, back = self.model.log_likelihood(flat[real], words[real], gradients)
+            above = np.zeros_like(flat)
+            above[real] = back
+            self.model.backward(steps, before, above.transpose(1, 0, 2), gradients)
+            self._update(gradients, int(real.sum()))
         self.turn += 1
 
     def _update(self, gradients: dict[str, np.ndarray], n: int) -> None:

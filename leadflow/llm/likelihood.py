@@ -28,9 +28,9 @@ END_WORD = 1
 SENT_WORDS = 1 << 18
 LEADING_BITS = 20
 VOCABULARY = 1024
-TEXTS_PER_STEP = 128
+TEXTS_PER_STEP = 64
 #: A task with few texts goes over the last ones again until it has made so many steps in a round.
-LEAST_STEPS = 100
+LEAST_STEPS = 150
 KEPT_TEXTS = 1024
 #: Sixteenths of the training documents that each round of averaging learns from.
 ROUNDS = ((0, 1), (1, 4), (4, 16))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadflow.llm.chat import conversation_digests, escape, format_turn, format_turns, read_turns, text_part, unescape
+from leadflow.llm.gru import Model, Trainer, class_edges, initial_weights
 from leadflow.llm.htmltext import page_text
 from leadflow.llm.likelihood import score_documents
 from leadflow.llm.packing import SequenceLimits, pack_documents
@@ -91,3 +92,12 @@ def test_scores_match_counts_and_beat_word_frequencies_on_held_out_documents(spa
         assert (rows[i].held_out, rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (held(i), len(own), sum(counts[w] > 0 for w in own), total)
     unseen = [r for r in rows.values() if r.held_out]
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
+
+
+def test_every_word_is_learned_from():
+    counts = np.full(50, 10)
+    edges, random_ = class_edges(counts, 5), np.random.default_rng(1)
+    trainer = Trainer(Model(initial_weights(counts, edges), edges))
+    texts = [random_.integers(1, 50, n) for n in (1, 24, 25, 700, 3000)]
+    trainer.learn(texts)
+    assert trainer.learned == sum(map(len, texts))
