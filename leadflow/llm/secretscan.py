@@ -1,7 +1,7 @@
 """Find secrets in documents with patterns and with character Markov models, in built-in Spark expressions only.
 
 Three patterns find assigned secrets, access-key ids and long hexadecimal strings.
-Further strings that mix letters and digits are judged by two first-order Markov
+All further strings of 16 or more such characters are judged by two first-order Markov
 models of characters, one of random strings and one of ordinary words. A string is
 reported when the first explains it much better than the second. The models are
 trained from labelled samples; `labelled_strings` draws them from the documents.
@@ -26,8 +26,8 @@ PATTERNS = (
     ("access", ACCESS_KEY, 0, 20, (r"AKIA[A-Z0-9]{16}",)),
     ("hex", HEXADECIMAL, 0, 24, (r"(?<![0-9a-f])[0-9a-f]{24}",)),
 )
-#: A whole run of 16 or more characters that secrets are made of, with a digit and a letter.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+#: A whole run of 16 or more characters that secrets are made of.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{12,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
@@ -119,7 +119,7 @@ def find_secrets(docs: DataFrame, ratios: dict[str, float], limits: RatioLimits
     """
     content = F.coalesce(F.col(text), F.lit(""))
     based = docs.withColumn("pattern_secrets", pattern_spans(content))
-    judged = F.filter(_found(content, CANDIDATE, ("[0-9]", CANDIDATE)), lambda m: log_ratio(m["value"], ratios) > F.greatest(
+    judged = F.filter(_found(content, CANDIDATE, (CANDIDATE,)), lambda m: log_ratio(m["value"], ratios) > F.greatest(
         F.lit(limits.total), limits.per_pair * (m["end"] - m["start"])))
     labelled = F.transform(judged, lambda m: F.struct(m["start"], F.lit(len(PATTERNS)).alias("rank"), m["end"], F.lit("random").alias("kind"), m["value"]))
     return based.withColumn("random_secrets", F.filter(labelled, lambda m: ~F.exists(
