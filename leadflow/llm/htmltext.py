@@ -135,19 +135,32 @@ def measure(root: Element) -> list[Element]:
     return elements
 
 
-def main_element(root: Element) -> Element:
-    """The element with the largest density sum, widened to its article, or else to the outermost
-    ancestor below the body that is as dense as the sparsest element between it and the body."""
+def main_elements(root: Element) -> list[Element]:
+    """The article around the element with the largest density sum, or else every outermost element below the body that is
+    as dense as the sparsest element between that one and the body. Lists of links beside the main text are left out."""
     best = max(measure(root), key=lambda e: e.total)
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     for e in reversed(path):
         if e.tag == "article":
-            return e
+            return [e]
     below = [e for e in path if e.tag not in ("html", "body")]
-    threshold = min((e.density for e in below), default=0)
-    return next((e for e in reversed(below) if e.density >= threshold and e.total >= best.total / 2), best)
+    if not below:
+        return [best]
+    threshold = min(e.density for e in below)
+    for e in below[1:]:
+        for c in e.children:
+            if isinstance(c, Element) and not c.skip and c not in below and 2 * c.link_chars > c.chars:
+                c.skip = True
+    found, stack = [], [below[-1].parent]
+    while stack:
+        e = stack.pop()
+        if e.tag not in ("html", "body") and e.density >= threshold:
+            found.append(e)
+        else:
+            stack += [c for c in reversed(e.children) if isinstance(c, Element) and not c.skip]
+    return found
 
 
 def blocks(element: Element) -> Iterator[str]:
@@ -171,8 +184,8 @@ def blocks(element: Element) -> Iterator[str]:
 
 
 def page_text(html: str | None) -> str:
-    """The article of a page, one line per block; empty if there is none."""
-    return "\n".join(blocks(main_element(PageTree(html or "").root)))
+    """The main text of a page, one line per block; empty if there is none."""
+    return "\n".join(line for e in main_elements(PageTree(html or "").root) for line in blocks(e))
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

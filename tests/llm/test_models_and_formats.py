@@ -101,3 +101,10 @@ def test_every_word_is_learned_from():
     texts = [random_.integers(1, 50, n) for n in (1, 24, 25, 700, 3000)]
     trainer.learn(texts)
     assert trainer.learned == sum(map(len, texts))
+
+
+def test_page_without_article_keeps_all_sections_but_no_link_lists():
+    section = lambda name: "<section>" + "".join(f"<p>{name}{k} {'word ' * 60}</p>" for k in range(8)) + "</section>"
+    links = "<div><ul>" + "".join(f"<li><a href=/{k}>Other page {k}</a></li>" for k in range(9)) + "</ul></div>"
+    text = page_text(f"<body><div>{links}<main>{section('a')}{section('b')}</main></div><div>Imprint</div></body>")
+    assert [line.split()[0] for line in text.split("\n")] == [f"{name}{k}" for name in "ab" for k in range(8)]
