@@ -26,13 +26,13 @@ BLOCK_CHARS = 10_000_000
 
 @dataclass(frozen=True)
 class EditBudget:
-    """Edits allowed per 100 characters of an item. Items of fewer than min_chars say too little to be told from ordinary text and are skipped."""
+    """Edits allowed per 100 characters of an item. Items of fewer than min_chars must stand unchanged, between word borders."""
 
     percent: int = 8
     min_chars: int = 40
 
     def edits(self, item: str) -> int:
-        return len(item) * self.percent // 100
+        return len(item) * self.percent // 100 if len(item) >= self.min_chars else 0
 
 
 def normal_form(text: str | None) -> str:
@@ -84,7 +84,9 @@ class PassageFinder:
         places: dict[int, list[int]] = defaultdict(list)
         for last, (length, uses) in self.automaton.iter(text):
             for number, start in uses:
-                places[number].append(last + 1 - length - start)
+                begin = last + 1 - length - start
+                if len(self.items[number][1]) >= self.budget.min_chars or not (text[begin - 1:begin].isalnum() or text[last + 1:last + 2].isalnum()):
+                    places[number].append(begin)
         for number, begins in places.items():
             name, item = self.items[number]
             edits = self.budget.edits(item)
@@ -107,7 +109,7 @@ def _blocks(items: DataFrame, budget: EditBudget) -> Iterator[list[tuple[int, st
     block, size = [], 0
     for row in items.toLocalIterator():
         item = normal_form(row.text)
-        if len(item) >= budget.min_chars:
+        if item:
             block.append((row.item_id, item))
             size += len(item)
         if size >= BLOCK_CHARS:
