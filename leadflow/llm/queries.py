@@ -15,10 +15,17 @@ from leadflow.llm.likelihood import score_documents
 from leadflow.llm.linededup import LineIndex, drop_repeated_lines
 from leadflow.llm.packing import pack_documents
 from leadflow.llm.passages import repeated_passages
+from leadflow.llm.phrases import mine_phrases
 from leadflow.llm.quality import judge_documents
 from leadflow.llm.secretscan import find_secrets, labelled_strings, listed, train_ratios
+from leadflow.llm.tokenalign import align_tokens, weigh_links
+from leadflow.llm.tokencounts import count_tokens
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+#: Texts with more tokens are too long for a training sequence.
+TOKEN_LIMIT = 4096
 #: Id that ends each document in packed sequences.
 END_ID = 2
 
@@ -27,9 +34,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def tokenizer_definition(folder: str | None = None) -> str:
-    """The tokenizer's JSON definition, from a folder that defaults to the one named by TOKENIZER_DIR."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+def tokenizer_definition(folder: str | None = None, file: str = TOKENIZER_FILE) -> str:
+    """A tokenizer's JSON definition, from a folder that defaults to the one named by TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The piece tokenizer's model file, from a folder that defaults to the one named by TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes()
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +101,22 @@ def passages_seen_before(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document under word frequencies and under the recurrent model."""
     return score_documents(read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut each document: token, group and link counts, how common the links are, and a digest of the groups."""
+    aligned = align_tokens(read(spark, folder, "documents"), tokenizer_definition(file=BYTE_TOKENIZER_FILE), piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    numbers = [c for c in aligned.columns if c != "groups"]
+    return weigh_links(aligned.select(*numbers, digest)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it is too long for a training sequence."""
+    return count_tokens(read(spark, folder, "documents"), piece_model()).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(read(spark, folder, "documents"))

@@ -69,11 +69,14 @@ class TextSlice:
     def text_bytes(self, row: int) -> bytes:
         return self.data[self.offsets[row]:self.offsets[row + 1]].tobytes()
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of every word, and for each text the index of its first word (plus the total)."""
+    def words(self, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of every word, and for each text the index of its first word (plus the total).
+
+        `gaps` tells for each byte whether it lies between words; only ASCII bytes may.
+        """
         n = len(self.data)
         inside = np.zeros(n + 2, bool)
-        np.logical_not(IS_SPACE[self.data], out=inside[1:-1])
+        np.logical_not(gaps[self.data], out=inside[1:-1])
         breaks = np.zeros(n + 1, bool)
         breaks[self.offsets] = True
         starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | breaks[:-1]))
