@@ -40,8 +40,8 @@ _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAP = _ENDS_PIECE.copy()
 _GAP[[0x20, 0x09]] = True
 
-_STRIPES = "stripe long, prefix array<long>, following array<long>, counts array<int>"
-_PHRASES = "key long, words array<long>, n long"
+_STRIPES = "prefix long, part int, following array<long>, counts array<int>"
+_EXTENSIONS = "prefix long, following long, key long, n long"
 
 
 @dataclass(frozen=True)
@@ -129,27 +129,25 @@ class PrefixFilter:
         place = keys >> np.uint64(64 - FILTER_BITS)
         return (self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-    def stripes(self, prefixes: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """The stripe that each entry belongs to: one per prefix, or several for very frequent ones."""
+    def parts(self, prefixes: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """The part of its prefix's stripe that each entry belongs to. Only very frequent prefixes have more than part 0."""
         if not len(self.hot_keys):
-            return prefixes
+            return np.zeros(len(prefixes), np.uint64)
         at = np.minimum(np.searchsorted(self.hot_keys, prefixes), len(self.hot_keys) - 1)
         bits = np.where(self.hot_keys[at] == prefixes, self.hot_bits[at], np.uint64(0))
-        part = np.where(bits > 0, following >> (np.uint64(64) - np.maximum(bits, np.uint64(1))), np.uint64(0))
-        return np.where(bits > 0, _joined(prefixes, part), prefixes)
+        return np.where(bits > 0, following >> (np.uint64(64) - np.maximum(bits, np.uint64(1))), np.uint64(0))
 
 
-def _combined(entries: list[np.ndarray], keys: tuple[int, ...]) -> np.ndarray:
-    """Add up the counts (last row) of equal entries (columns), in order of the rows `keys`."""
+def _combined(entries: list[np.ndarray]) -> np.ndarray:
+    """Entries, as columns of prefix, part, following word and count, in this order and with the counts of equal ones added up."""
     together = np.concatenate(entries, axis=1)
-    order = np.lexsort([together[k] for k in reversed(keys)])
-    together = together[:, order]
+    together = together[:, np.lexsort(together[[2, 0]])]  # a part holds a range of following words, so it needs no sorting
     new = np.ones(together.shape[1], bool)
-    new[1:] = (together[list(keys), 1:] != together[list(keys), :-1]).any(0)
+    new[1:] = (together[[0, 2], 1:] != together[[0, 2], :-1]).any(0)
     first = np.flatnonzero(new)
     result = together[:, first]
     if len(first):
-        result[-1] = np.add.reduceat(together[-1], first)
+        result[3] = np.add.reduceat(together[3], first)
     return result
 
 
@@ -171,60 +169,51 @@ def build_stripes(docs: DataFrame, length: int, known: PrefixFilter) -> DataFram
                 passes = known.passes(keys)
                 at = np.flatnonzero(passes[:-1] & passes[1:] & (words.pieces[:n] == words.pieces[length:]) & (words.texts[:n] == words.texts[length:]))
                 following = ids[at + length]
-                rows = [known.stripes(keys[at], following), *(ids[at + k] for k in range(length)), following, np.ones(len(at), np.uint64)]
-                gathered.append(_combined([np.array(rows)], (0, length + 1)))
+                gathered.append(_combined([np.array([keys[at], known.parts(keys[at], following), following, np.ones(len(at), np.uint64)])]))
                 if sum(g.shape[1] for g in gathered) > GATHERED:
-                    yield from _stripe_rows(_combined(gathered, (0, length + 1)), length)
+                    yield _stripe_rows(_combined(gathered))
                     gathered = []
         if gathered:
-            yield from _stripe_rows(_combined(gathered, (0, length + 1)), length)
+            yield _stripe_rows(_combined(gathered))
 
     return docs.mapInArrow(run, _STRIPES)
 
 
-def _stripe_rows(entries: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+def _stripe_rows(entries: np.ndarray) -> pa.RecordBatch:
     """Entries in order of their stripes, as one row per stripe."""
-    stripe = entries[0]
-    first = np.flatnonzero(np.append(True, stripe[1:] != stripe[:-1])[:len(stripe)])
-    edges = pa.array(np.append(first, len(stripe)).astype(np.int32))
-    prefixes = np.ascontiguousarray(entries[1:length + 1, first].T).ravel().view(np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(stripe[first].view(np.int64)),
-         pa.ListArray.from_arrays(pa.array(np.arange(0, len(prefixes) + 1, length, np.int32)), pa.array(prefixes)),
-         pa.ListArray.from_arrays(edges, pa.array(entries[length + 1].view(np.int64))),
-         pa.ListArray.from_arrays(edges, pa.array(entries[-1].astype(np.int32)))], ["stripe", "prefix", "following", "counts"])
+    stripe = entries[:2]
+    first = np.flatnonzero(np.append(True, (stripe[:, 1:] != stripe[:, :-1]).any(0))[:stripe.shape[1]])
+    edges = pa.array(np.append(first, stripe.shape[1]).astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(stripe[0, first].view(np.int64)), pa.array(stripe[1, first].astype(np.int32)),
+         pa.ListArray.from_arrays(edges, pa.array(entries[2].view(np.int64))),
+         pa.ListArray.from_arrays(edges, pa.array(entries[3].astype(np.int32)))], ["prefix", "part", "following", "counts"])
 
 
-def merge_stripes(stripes: DataFrame, length: int, min_count: int) -> DataFrame:
-    """Merge the stripes of each prefix element by element: the extensions that occur `min_count` times, as key, words and n."""
+def merge_stripes(stripes: DataFrame, min_count: int) -> DataFrame:
+    """Merge the stripes of each prefix element by element: prefix, following, key and n of extensions that occur `min_count` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_ = np.zeros((length + 3, 0), np.uint64)
+        open_ = np.zeros((4, 0), np.uint64)
         for batch in batches:
-            stripe, prefix, following, counts = batch.columns
+            prefix, part, following, counts = batch.columns
             sizes = np.diff(following.offsets.to_numpy())
-            prefixes = prefix.flatten().to_numpy().view(np.uint64).reshape(-1, length).T
-            entries = np.vstack([np.repeat(stripe.to_numpy().view(np.uint64), sizes), np.repeat(prefixes, sizes, axis=1),
-                                 following.flatten().to_numpy().view(np.uint64), counts.flatten().to_numpy().astype(np.uint64)])
-            merged = _combined([open_, entries], (0, length + 1))
-            if merged.shape[1]:
-                last = stripe[-1].as_py() & (2**64 - 1)  # its stripe may go on in the next batch
-                yield _phrase_rows(merged[:, merged[0] != last], length, min_count)
-                open_ = merged[:, merged[0] == last]
-        yield _phrase_rows(open_, length, min_count)
-
-    return stripes.repartition("stripe").sortWithinPartitions("stripe").mapInArrow(run, _PHRASES)
-
-
-def _phrase_rows(entries: np.ndarray, length: int, min_count: int) -> pa.RecordBatch:
-    entries = entries[:, entries[-1] >= min_count]
-    keys = entries[1]
-    for k in range(2, length + 2):
-        keys = _joined(keys, entries[k])
-    words = np.ascontiguousarray(entries[1:length + 2].T).ravel().view(np.int64)
-    edges = pa.array(np.arange(0, len(words) + 1, length + 1, np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.ListArray.from_arrays(edges, pa.array(words)),
-                                       pa.array(entries[-1].astype(np.int64))], ["key", "words", "n"])
+            entries = np.array([np.repeat(prefix.to_numpy().view(np.uint64), sizes), np.repeat(part.to_numpy().astype(np.uint64), sizes),
+                                following.flatten().to_numpy().view(np.uint64), counts.flatten().to_numpy().astype(np.uint64)])
+            merged = _combined([open_, entries])
+            if merged.shape[1]:  # the last stripe may go on in the next batch
+                last = (merged[:2] == np.array([[prefix[-1].as_py() & (2**64 - 1)], [part[-1].as_py()]], np.uint64)).all(0)
+                yield _extension_rows(merged[:, ~last], min_count)
+                open_ = merged[:, last]
+        yield _extension_rows(open_, min_count)
+
+    return stripes.repartition("prefix", "part").sortWithinPartitions("prefix", "part").mapInArrow(run, _EXTENSIONS)
+
+
+def _extension_rows(entries: np.ndarray, min_count: int) -> pa.RecordBatch:
+    prefix, _, following, counts = entries[:, entries[3] >= min_count]
+    columns = (prefix, following, _joined(prefix, following), counts)
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["prefix", "following", "key", "n"])
 
 
 def _scored(phrases: DataFrame) -> DataFrame:
@@ -267,7 +256,9 @@ def mine_phrases(docs: DataFrame, rules: PhraseRules = PhraseRules(), text: str
     phrases = newest
     for length in range(1, rules.longest):
         stripes = build_stripes(docs, length, PrefixFilter(newest, occurrences))
-        newest = stored(merge_stripes(stripes, length, rules.min_count)).withColumn("lang", F.lit(None).cast("string"))
+        extensions = merge_stripes(stripes, rules.min_count).join(newest.select(F.col("key").alias("prefix"), "words"), "prefix")
+        newest = stored(extensions.select("key", F.array_append("words", F.col("following")).alias("words"), "n",
+                                          F.lit(None).cast("string").alias("lang")))
         phrases = phrases.unionByName(newest)
     kept = _scored(phrases).join(_inner_phrases(phrases), "words", "left").where(
         F.coalesce(100 * F.col("longest") < rules.subsumed_percent * F.col("a"), F.lit(True)))
