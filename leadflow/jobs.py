@@ -16,11 +16,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadflow.plans import checks, exports, history, refresh
+from leadflow.plans import ad_watch, checks, exports, history, refresh, timelines
 from leadflow.plans.model import FunnelModel
 from leadflow.sources.sinks import TableStore
 from leadflow.sources.tables import Inputs, load_inputs
-from leadflow.streaming import current_stage, daily
+from leadflow.streaming import current_stage, daily, follow_up, stalled
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -284,6 +284,27 @@ def cohort_revenue_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return history.cohort_revenue_by_age(inputs.crm_contacts, inputs.crm_deals)
 
 
+def stage_at_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stage each deal stood in when its first sales visit took place."""
+    inputs = load_inputs(spark, folder)
+    return timelines.stage_at_visit(inputs.crm_deal_fields, inputs.crm_stage_history)
+
+
+def time_to_win_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Shares of sales deals won, and still open, by days since creation."""
+    return timelines.time_to_win_curve(load_inputs(spark, folder).crm_deals)
+
+
+def unusual_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a channel's ad cost was far above or below its usual level."""
+    return ad_watch.unusual_ad_spend(model(spark, folder).ad_cost_by_channel)
+
+
+def campaign_place_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of Google campaigns that pay for the same places on the same days."""
+    return ad_watch.campaign_place_overlap(load_inputs(spark, folder).google_geo_stats)
+
+
 def repeated_ad_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly ad cost per export table, and how much of it comes from exact copies of rows."""
     return exports.repeated_ad_spend(load_inputs(spark, folder))
@@ -362,3 +383,21 @@ def deal_current_stage_stream(spark: SparkSession, folder: str, root: str | None
         spark, stream_path(folder, "crm_stage_history"), root, f"{root}/_checkpoint_deal_current_stage",
     ).awaitTermination()
     return current_stage.deal_current_stage(TableStore(spark, root))
+
+
+def stalled_deals_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the stalled-deals stream until all rows are in; returns the stalls that stand."""
+    root = root or work_dir(spark, folder, "stream")
+    stalled.stalled_deals_stream(
+        spark, stream_path(folder, "crm_stage_history"), root, f"{root}/_checkpoint_stalled_deals",
+    ).awaitTermination()
+    return TableStore(spark, root).read(stalled.STALLS)
+
+
+def contact_follow_up_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Match contacts with the lead deals of their first day, as streams, until all rows are in; one row per contact and day."""
+    root = root or work_dir(spark, folder, "stream")
+    follow_up.contact_follow_up_stream(
+        spark, stream_path(folder, "crm_contacts"), stream_path(folder, "crm_deals"), root, f"{root}/_checkpoint_contact_follow_ups",
+    ).awaitTermination()
+    return TableStore(spark, root).read(follow_up.FOLLOW_UPS).drop("day_over")

@@ -236,7 +236,7 @@ class FunnelModel:
 
     @cached_property
     def funnel_by_region_month(self) -> DataFrame:
-        return reports.funnel_by_label_month(self.leads, self.lookups[0], "region", "region", self.rules)
+        return reports.funnel_by_label_month(self.leads, self.lookups[0], "region", "region", self.rules, with_leads_only=True)
 
     @cached_property
     def cost_per_scheduled_visit_by_channel(self) -> DataFrame:

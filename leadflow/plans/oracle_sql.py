@@ -10,10 +10,14 @@ does, so both sides give the same doubles.
 
 from __future__ import annotations
 
+from leadflow.plans.ad_watch import CAMPAIGN_PLACE_OVERLAP_SQL, DENSE_COST_SQL, UNUSUAL_AD_SPEND_SQL
 from leadflow.plans.exports import EXPORT_CHECKS_SQL, REPEATED_AD_SPEND_SQL
 from leadflow.plans.history import COHORT_REVENUE_BY_AGE_SQL, PIPELINE_MONTH_END_SQL
+from leadflow.plans.timelines import STAGE_AT_VISIT_SQL
 from leadflow.rules import DEFAULT_RULES
 from leadflow.streaming.current_stage import DEAL_CURRENT_STAGE_SQL
+from leadflow.streaming.follow_up import CONTACT_FOLLOW_UPS_SQL
+from leadflow.streaming.stalled import STALLED_DEALS_SQL
 
 
 def _utc_date(x: str) -> str:
@@ -423,7 +427,16 @@ LEFT JOIN (SELECT date_month_create_contact AS month, {label}, CAST(count(*) AS
            FROM won_deal_facts GROUP BY 1, 2) w ON l.month = w.month AND l.{label} IS NOT DISTINCT FROM w.{label}"""
 
 
-STEPS["funnel_by_channel_month"] = _split_funnel("channel")
+STEPS["funnel_by_channel_month"] = f"""
+SELECT month, channel, count(*) FILTER (WHERE fact = 1) AS total_contacts, count(*) FILTER (WHERE fact = 2) AS total_leads_cualificados,
+       count(*) FILTER (WHERE fact = 3) AS total_visitas_agendadas, count(*) FILTER (WHERE fact = 4) AS total_visitas_efectivas,
+       count(*) FILTER (WHERE fact = 5) AS total_deals_ganados, coalesce({_AMOUNT}, 0.0) AS total_amount
+FROM (SELECT 1 AS fact, date_month AS month, channel, NULL AS total_amount FROM lead_facts
+      UNION ALL SELECT 2, date_month_create_contact, channel, NULL FROM qualified_lead_facts
+      UNION ALL SELECT 3, date_month_create_contact, channel, NULL FROM scheduled_visit_facts
+      UNION ALL SELECT 4, date_month_create_contact, channel, NULL FROM completed_visit_facts
+      UNION ALL SELECT 5, date_month_create_contact, channel, total_amount FROM won_deal_facts)
+GROUP BY month, channel"""
 STEPS["funnel_by_region_month"] = _split_funnel("region")
 
 STEPS["cost_per_scheduled_visit_by_channel"] = f"""
@@ -540,6 +553,10 @@ SELECT id, title, CASE WHEN title IS NULL THEN 'null_title' ELSE 'test_title' EN
 FROM crm_deals WHERE title IS NULL OR regexp_matches(title, '{TEST_TITLE}')"""
 
 
+STEPS["dense"] = DENSE_COST_SQL
+STEPS["unusual_ad_spend"] = UNUSUAL_AD_SPEND_SQL
+
+
 def _counts(names: list[str]) -> str:
     return "\nUNION ALL ".join(f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {n}"
                                for n in names)
@@ -599,6 +616,7 @@ _DEPENDS = {
     "upsell_monthly": ["upsell_deals"], "visit_lead_time_monthly": ["scheduled_visit_facts"],
     "lead_response_days": ["lead_facts"], "lead_platform_mix": ["lead_rows"],
     "stage_changes_daily": ["clean_stage_history"], "deal_stage_first_dates": ["clean_stage_history"],
+    "dense": ["ad_cost_by_channel"], "unusual_ad_spend": ["dense"],
     "unmapped_postal_codes": ["lead_facts"], "unknown_deal_codes": ["stage_lookup", "channel_lookup"],
     "staging_counts": _STAGING, "crm_counts": _CRM, "ad_counts": _ADS, "all_counts": _ALL,
 }
@@ -636,6 +654,7 @@ _QUERY_STEPS = {
         "unmatched_google_spend", "test_deals_excluded", "lead_platform_mix", "funnel_by_channel_month",
         "funnel_by_region_month", "cohort_conversion_rates", "top_sales_reps_monthly",
         "cost_per_scheduled_visit_by_channel", "upsell_monthly", "visit_lead_time_monthly", "stage_reach_by_cohort", "meta_campaign_daily", "stage_durations", "lead_response_days",
+        "unusual_ad_spend",
     ]},
     "full_refresh": "all_counts",
     "staging_refresh": "staging_counts",
@@ -654,4 +673,8 @@ ORACLE_SQL |= {
     "export_checks": EXPORT_CHECKS_SQL,
     "repeated_ad_spend": REPEATED_AD_SPEND_SQL,
     "deal_current_stage_stream": DEAL_CURRENT_STAGE_SQL,
+    "stage_at_visit": STAGE_AT_VISIT_SQL,
+    "campaign_place_overlap": CAMPAIGN_PLACE_OVERLAP_SQL,
+    "stalled_deals_stream": STALLED_DEALS_SQL,
+    "contact_follow_up_stream": CONTACT_FOLLOW_UPS_SQL,
 }

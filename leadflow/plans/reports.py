@@ -199,11 +199,12 @@ def cohort_conversion_rates(cohort: DataFrame) -> DataFrame:
 
 
 def funnel_by_label_month(lead_table: DataFrame, lookup: Lookup, attr: str, label: str,
-                          rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
+                          rules: FunnelRules = DEFAULT_RULES, with_leads_only: bool = False) -> DataFrame:
     """Cohort funnel split by one lookup label (channel or region) of the lead.
 
     The lead fact ignores blank keys while the step facts do not, so the
     lead count groups by the guarded label and the steps by the plain one.
+    So a row can have steps without leads; ``with_leads_only`` drops those.
     """
     dim = lookup.table.select(F.col(lookup.key).alias("_jk"), F.col(attr).alias("_u"))
     base = lead_table.withColumn("_jk", F.col(lookup.fact_key)).join(dim, "_jk", "left")
@@ -231,7 +232,10 @@ def funnel_by_label_month(lead_table: DataFrame, lookup: Lookup, attr: str, labe
         F.sum("w").cast("long").alias("total_deals_ganados"),
         F.coalesce(from_fixed(F.sum("a")), F.lit(0.0)).alias("total_amount"),
     )
-    return out.where(F.col("total_contacts") > 0)
+    if with_leads_only:
+        return out.where("total_contacts > 0")
+    return out.where("total_contacts + total_leads_cualificados + total_visitas_agendadas"
+                     " + total_visitas_efectivas + total_deals_ganados > 0")
 
 
 def cost_per_scheduled_visit_by_channel(lead_table: DataFrame, channel_cost_fixed: DataFrame,

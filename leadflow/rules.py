@@ -26,6 +26,8 @@ class FunnelRules:
     not_completed_stages: tuple[str, ...] = ("NEW", "PREPAYMENT_INVOICE", "UC_OISV41", "UC_7LBK41")
     # Stage code of a won deal (exact match).
     won_stage: str = "WON"
+    # Stage code of a lost deal (exact match).
+    lost_stage: str = "LOSE"
     # Title pattern of test deals: "test" in any case, or the six characters
     # [Pr][Rr][[Uu][Ee][Bb][Aa] (a class of '[', 'U' and 'u' in third place).
     test_title_pattern: str = r"[Tt][Ee][Ss][Tt]|[Pr][Rr][\[Uu][Ee][Bb][Aa]"

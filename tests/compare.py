@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
+    if isinstance(v, datetime):
+        return v.timestamp()  # Spark gives local times, DuckDB times with a zone
     return tuple(v) if isinstance(v, list) else v
 
 

@@ -37,7 +37,7 @@ def test_sf001(spark, sf001, name):
 
 
 def test_every_job_has_reference_sql_or_a_test():
-    untested_here = {"funnel_invariant_checks", "campaign_lead_attribution"}
+    untested_here = {"funnel_invariant_checks", "campaign_lead_attribution", "time_to_win_curve"}
     names = {n for n, f in vars(jobs).items() if isfunction(f) and f.__module__ == jobs.__name__}
     names -= {"model", "work_dir", "stream_path"}
     assert names - set(ORACLE_SQL) == untested_here
