@@ -191,6 +191,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex, text: str = "text", k
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(np.concatenate(n_lines or [np.zeros(0, np.int64)])),
              pa.array(np.concatenate(n_dropped or [np.zeros(0, np.int64)]))], ["text", "n_lines", "n_dropped"])
 
-    surplus = index.surplus_lines().groupBy(F.col("doc_id").alias("surplus_doc")).agg(F.collect_list("key_a").alias("surplus_keys"))
-    joined = docs.join(surplus, F.col(key).cast("long") == F.col("surplus_doc"), "left")
-    return joined.withColumn("lines", clean(F.col(text), F.col("surplus_keys"))).drop("surplus_doc", "surplus_keys")
+    surplus = index.surplus_lines().groupBy("doc_id").agg(F.collect_list("key_a").alias("surplus"))
+    # The row travels in a struct, so that no column name can clash.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "lines")).alias("row")
+    rows = docs.select(row, F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return rows.join(surplus, "doc_id", "left").select("row.*", clean("text", "surplus").alias("lines"))

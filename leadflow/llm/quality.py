@@ -216,18 +216,18 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     `quality` is replaced.
     """
     ngrams = [(r.code, r.n) for r in count_ngrams(docs, text).collect()]  # at most 32**4 rows
-    measured = docs.withColumn("quality", text_metrics(F.col(text), ngrams))
+    # The row travels in a struct, so that no column name can clash.
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "quality")).alias("row")
+    measured = docs.select(row, F.coalesce(F.col(lang), F.lit("")).alias("language"), text_metrics(F.col(text), ngrams).alias("quality"))
     failed = (F.col("quality.n_words") < rules.min_words) | (
         100 * F.col("quality.n_repeat_words") > rules.max_repeated_percent * F.col("quality.n_words"))
-    language = F.coalesce(F.col(lang), F.lit(""))
     quartiles = stored(
-        measured.select(language.alias("band_lang"), F.col("quality.log_perplexity").alias("x"), failed.alias("failed"))
-        .where(~F.col("failed")).groupBy("band_lang")
+        measured.select("language", F.col("quality.log_perplexity").alias("x"), failed.alias("failed"))
+        .where(~F.col("failed")).groupBy("language")
         .agg(F.percentile_approx("x", [0.25, 0.5, 0.75], 1000).alias("q")))
     margin = F.greatest(F.lit(rules.min_margin), rules.band_width * (F.col("q")[2] - F.col("q")[0]))
-    bands = quartiles.select("band_lang", (F.col("q")[0] - margin).alias("band_low"), (F.col("q")[2] + margin).alias("band_high"))
+    bands = quartiles.select("language", (F.col("q")[0] - margin).alias("low"), (F.col("q")[2] + margin).alias("high"))
     scatter = rules.sampling_error / F.sqrt(F.greatest(F.col("quality.word_chars") + F.col("quality.n_words"), F.lit(1)))
-    joined = measured.join(bands, language == F.col("band_lang"), "left")
-    inside = F.coalesce(F.col("quality.log_perplexity").between(F.col("band_low") - scatter, F.col("band_high") + scatter), F.lit(True))
-    return joined.withColumn("quality", F.col("quality").withField("base_failed", failed)
-                             .withField("kept", ~failed & inside)).drop("band_lang", "band_low", "band_high")
+    inside = F.coalesce(F.col("quality.log_perplexity").between(F.col("low") - scatter, F.col("high") + scatter), F.lit(True))
+    judged = F.col("quality").withField("base_failed", failed).withField("kept", ~failed & inside).alias("quality")
+    return measured.join(bands, "language", "left").select("row.*", judged)

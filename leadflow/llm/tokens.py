@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from leadflow.llm.wordhash import TextSlice
+from leadflow.llm.wordhash import TextSlice, mix
 
 #: A word by itself that separates others when many are tokenized in one call.
 _SEPARATOR = "\x01"
@@ -35,6 +35,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.separator = self.tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        if self.tokenizer.encode("AZ", add_special_tokens=False).ids != self.tokenizer.encode("az", add_special_tokens=False).ids:
+            raise ValueError("Only tokenizers that take upper and lower case for the same are supported")
         self._forget()
 
     def _forget(self) -> None:
@@ -58,13 +60,25 @@ class WordTokenizer:
             result[k] = np.array(self.tokenizer.encode(words[k], add_special_tokens=False).ids, np.uint32)
         return result
 
+    def _hash(self, part: TextSlice, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of words without regard to case, but for special tokens, which only count in their own case."""
+        hashes = part.hash_spans(starts, ends, True)
+        data = part.data.tobytes()
+        for number, special in enumerate(self.special, 1):
+            name, at = special.encode(), -1
+            while (at := data.find(name, at + 1)) >= 0:
+                word = int(np.searchsorted(starts, at, side="right")) - 1
+                place = (at - int(starts[word])) * (len(self.special) + 1) + number
+                hashes[word:word + 1] = mix(hashes[word:word + 1] + np.uint64(place))
+        return hashes
+
     def encode(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the slice's texts in order, and where each text's ids begin (plus the total)."""
         starts, ends, _ = part.words()
         # A full stop or comma after an ASCII letter or digit is always a token of its own.
         cut = (ends - starts > 1) & _IS_MARK[part.data[ends - 1]] & _IS_ALNUM[part.data[np.maximum(ends - 2, 0)]]
         starts, ends = np.sort(np.append(starts, ends[cut] - 1)), np.sort(np.append(ends, ends[cut] - 1))
-        distinct, first_at, use = np.unique(part.hash_spans(starts, ends, True), return_index=True, return_inverse=True)
+        distinct, first_at, use = np.unique(self._hash(part, starts, ends), return_index=True, return_inverse=True)
         if len(self.hashes) > _MAX_KEPT_WORDS:
             self._forget()
         at = np.searchsorted(self.hashes, distinct)
