@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame. All but the last
 return the documents that stay, with the columns that came in; the last returns
-the pieces of packed training sequences.
+the pieces of packed training sequences. Null and empty texts, and tables without rows,
+go through: the quality rules drop texts without words, and the other stages keep them.
+Rows without a key stay; columns may have any names.
 """
 
 from __future__ import annotations
@@ -54,17 +56,19 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id, and of repeated rows one."""
     _small_batches(spark)
     surplus = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("document")).join(surplus, "doc_id", "left_anti")
+    alike = rows.withColumn("content", F.xxhash64("document"))
+    return alike.dropDuplicates(["doc_id", "content"]).select("document.*")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     _small_batches(spark)
     leaks = find_passages(docs, read(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(leaks, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -84,11 +88,16 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each stage's output is written to the session's
-    checkpoint folder (or the warehouse, where there is none) and read again by the next."""
+    checkpoint folder (or the warehouse, where there is none) and read again by the next. The session's
+    batch size, which the stages lower, is the old one afterwards."""
+    batch_rows = spark.conf.get(_BATCH_SETTING)
     shared = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
     place = f"{shared.rstrip('/')}/pipeline-{uuid.uuid4().hex}"
     docs = read(spark, folder, "documents")
-    for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, folder).write.parquet(f"{place}/{number}")
-        docs = spark.read.parquet(f"{place}/{number}")
+    try:
+        for number, (_, stage) in enumerate(STAGES, 1):
+            stage(spark, docs, folder).write.parquet(f"{place}/{number}")
+            docs = spark.read.parquet(f"{place}/{number}")
+    finally:
+        spark.conf.set(_BATCH_SETTING, batch_rows)
     return docs
