@@ -4,7 +4,8 @@ Every element of a page has a density: its characters per tag, lowered where muc
 of its text or many of its tags are links. A menu is dense in links, an article in
 text. The densities of an element's children are summed; the element with the
 largest sum holds the main text. Parts of a page that are named as something other
-than the article (menus, forms, adverts, comments and the like) are left out first.
+than the article (menus, forms, adverts, comments and the like) are left out first,
+unless they are wrapped around the article itself.
 """
 
 from __future__ import annotations
@@ -21,13 +22,18 @@ from pyspark.sql import functions as F
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
           "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-LEFT_OUT = {"aside", "audio", "button", "canvas", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object",
+LEFT_OUT = {"aside", "audio", "button", "canvas", "dialog", "footer", "head", "iframe", "input", "menu", "nav", "noscript", "object",
             "script", "select", "style", "svg", "template", "textarea", "title", "video"}
+#: Left out like parts with such a name, unless wrapped around the article.
+MAY_WRAP = {"form"}
 LEFT_OUT_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar", "navigation", "search"}
 #: Words in an element's class or id that name it as something other than the article.
 LEFT_OUT_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                   "cookies", "consent", "disqus", "footer", "gdpr", "masthead", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                   "popup", "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: A class that begins or ends with one of these tells how the page is set up (has-banner, comments-open), not what the element is.
+STATES_BEFORE = {"has", "is", "no", "not", "show", "supports", "with", "without"}
+STATES_AFTER = {"allowed", "closed", "disabled", "enabled", "off", "on", "open"}
 #: An opening tag closes these open elements, up to the nearest of the second set.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -38,12 +44,29 @@ CLOSES = {
 class Element:
     """An element with its children (elements and texts) and the counts that its density needs."""
 
-    __slots__ = ("tag", "children", "parent", "skip", "chars", "link_chars", "tags", "link_tags", "density", "total")
+    __slots__ = ("tag", "children", "parent", "skip", "named", "chars", "link_chars", "tags", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, skip: bool = False):
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: Element | None, skip: bool = False, named: bool = False):
+        """`skip` leaves the element out; `named` tells that only its name says so."""
+        self.tag, self.parent, self.skip, self.named = tag, parent, skip or named, named and not skip
         self.children: list[Element | str] = []
 
+    def above(self) -> Iterator[Element]:
+        """The elements around this one, from the inside out."""
+        element = self.parent
+        while element is not None:
+            yield element
+            element = element.parent
+
+
+def _names_other_part(value: str) -> bool:
+    """Whether a class or id attribute names an element as something other than the article."""
+    for name in value.split():
+        words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w]
+        if words and words[0] not in STATES_BEFORE and words[-1] not in STATES_AFTER and not LEFT_OUT_NAMES.isdisjoint(words):
+            return True
+    return False
+
 
 class PageTree(HTMLParser):
     """Builds the element tree of a page; tolerant of missing and surplus end tags."""
@@ -51,8 +74,19 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Element("html", None)
+        self.headings: list[Element] = []
+        self.articles: list[Element] = []
         self.feed(html)
         self.close()
+        self._keep_wrappers()
+
+    def _keep_wrappers(self) -> None:
+        """Take parts back in that are named as something else but hold the page's heading or its only article."""
+        outside = any(not any(e.skip for e in a.above()) for a in self.articles)
+        for inner in self.headings + ([] if outside else self.articles[:1]):
+            for e in inner.above():
+                if e.named:
+                    e.skip = False
 
     def _inside(self, tags: set[str]) -> bool:
         element: Element | None = self.open
@@ -63,16 +97,14 @@ class PageTree(HTMLParser):
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT or tag == "header" and not self._inside({"article", "main"}):
             return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or ""):
-                return True
-            if name == "role" and (value or "").lower() in LEFT_OUT_ROLES:
-                return True
-            if name in ("class", "id") and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value or "").lower())):
-                return True
-        return False
+        return tag not in ("html", "body", "article", "main") and any(
+            name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or "")
+            for name, value in attrs)
+
+    def _named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag in MAY_WRAP or tag not in ("html", "body", "article", "main") and any(
+            name == "role" and (value or "").lower() in LEFT_OUT_ROLES or name in ("class", "id") and _names_other_part(value or "")
+            for name, value in attrs)
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         element: Element | None = self.open
@@ -90,8 +122,12 @@ class PageTree(HTMLParser):
             self._close(*CLOSES[tag])
         elif tag not in INLINE:
             self._close({"p"}, {"td", "th", "li", "button", "object", "table"})
-        element = Element(tag, self.open, self._left_out(tag, attrs))
+        element = Element(tag, self.open, self._left_out(tag, attrs), self._named(tag, attrs))
         self.open.children.append(element)
+        if tag in ("h1", "main"):
+            self.headings.append(element)
+        elif tag == "article":
+            self.articles.append(element)
         if tag not in VOID:
             self.open = element
 
@@ -136,16 +172,10 @@ def measure(root: Element) -> list[Element]:
 
 
 def main_elements(root: Element) -> list[Element]:
-    """The article around the element with the largest density sum, or else every outermost element below the body that is
-    as dense as the sparsest element between that one and the body. Lists of links beside the main text are left out."""
+    """Every outermost element below the body that is as dense as the sparsest element between the body and the one with
+    the largest density sum. Lists of links beside the main text are left out."""
     best = max(measure(root), key=lambda e: e.total)
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
-    for e in reversed(path):
-        if e.tag == "article":
-            return [e]
-    below = [e for e in path if e.tag not in ("html", "body")]
+    below = [e for e in (best, *best.above()) if e.tag not in ("html", "body")]
     if not below:
         return [best]
     threshold = min(e.density for e in below)
