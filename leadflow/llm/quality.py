@@ -1,42 +1,25 @@
 """Quality rules for documents: counting rules, then perplexity bands of a character n-gram model.
 
-The model is an interpolated modified Kneser-Ney model of byte classes (letters
-without case, and one class each for white space, digits, sentence marks, other
-symbols and the two kinds of non-ASCII bytes). Spark counts its n-grams over all
-documents. There are at most 32**4 of them whatever the corpus, which bounds what
-is collected and sent to the tasks. Each language gets its own lower and upper
-perplexity limit, set from the quartiles of its documents.
+The model is learned from all documents (see `charmodel`). Each language gets its own
+lower and upper perplexity limit, set from the quartiles of its documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadflow.llm.charmodel import CharacterModel, ngram_codes
 from leadflow.llm.storage import stored
-from leadflow.llm.wordhash import FOLD_CASE, IS_SPACE, TextSlice, mix, text_slices
+from leadflow.llm.wordhash import IS_SPACE, TextSlice, mix, text_slices
 
-CLASS_BITS = 5
-ORDER = 4
-SPACE_CLASS = 27
 REPEAT_WINDOW = 8
 
-#: Byte classes: 0 sentence marks, 1-26 letters, 27 white space, 28 digits, 29 and 30 non-ASCII, 31 other symbols.
-BYTE_CLASS = np.full(256, 31, np.uint32)
-BYTE_CLASS[list(b".,;:!?'\"()-")] = 0
-BYTE_CLASS[97:123] = np.arange(1, 27)
-BYTE_CLASS[IS_SPACE] = SPACE_CLASS
-BYTE_CLASS[48:58] = 28
-BYTE_CLASS[128:192] = 29
-BYTE_CLASS[192:] = 30
-BYTE_CLASS = BYTE_CLASS[FOLD_CASE]
-
 IS_SYMBOL = np.zeros(256, bool)
 IS_SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -45,7 +28,7 @@ IS_SYMBOL[list(b"#*$%&|<>")] = True
 class QualityRules:
     """Limits of the rules. A document fails below min_words, or when more than
     max_repeated_percent of its words lie in repeated 8-word windows, or when its
-    log-perplexity (natural log, per byte) lies outside its language's middle half by more
+    log-perplexity (natural log, per character) lies outside its language's middle half by more
     than band_width quartile distances (at least min_margin) plus sampling_error divided by
     the square root of its length, since short texts scatter more widely."""
 
@@ -99,107 +82,35 @@ def _repeat_lines(part: TextSlice, word_starts: np.ndarray) -> np.ndarray:
     return np.bincount(row, minlength=part.n_rows) - np.bincount(row[first_seen], minlength=part.n_rows)
 
 
-def ngram_codes(part: TextSlice) -> np.ndarray:
-    """The n-gram of byte classes ending at each byte, as one number; a text is preceded by white space."""
-    classes = BYTE_CLASS[part.data]
-    codes = classes.copy()
-    begins, ends = part.offsets[:-1], part.offsets[1:]
-    for back in range(1, ORDER):
-        earlier = np.full(len(classes), SPACE_CLASS, np.uint32)
-        earlier[back:] = classes[:-back]
-        for step in range(back):
-            inside = begins[begins + step < ends] + step
-            earlier[inside] = SPACE_CLASS
-        codes |= earlier << np.uint32(CLASS_BITS * back)
-    return codes
+#: No character counts as rarer than this, so that a few words in a foreign script don't condemn a text.
+RAREST = 2.0**-14
 
 
-@dataclass(frozen=True)
-class KneserNey:
-    """For each order, sorted n-gram keys with their discounted probability, and sorted
-    context keys with the weight that the context leaves to the next lower order."""
-
-    levels: tuple[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray], ...]
-
-    @staticmethod
-    def fit(codes: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """Estimate from the distinct n-grams of the highest order and their counts."""
-        order_by = np.argsort(codes)
-        codes, counts = codes[order_by].astype(np.int64), counts[order_by].astype(np.float64)
-        levels = []
-        for n in range(ORDER, 0, -1):
-            of = [max(int((counts == k).sum()), 1) for k in (1, 2, 3, 4)]
-            y = of[0] / (of[0] + 2 * of[1])
-            discounts = np.clip([0, 1 - 2 * y * of[1] / of[0], 2 - 3 * y * of[2] / of[1], 3 - 4 * y * of[3] / of[2]],
-                                0, [0, 0.9, 1.9, 2.9])
-            taken = discounts[np.minimum(counts, 3).astype(int)]
-            contexts, begin = np.unique(codes >> CLASS_BITS, return_index=True)
-            totals = np.add.reduceat(counts, begin) if len(codes) else counts
-            left = np.add.reduceat(taken, begin) / totals if len(codes) else counts
-            own = (counts - taken) / np.repeat(totals, np.diff(np.append(begin, len(codes))))
-            levels.append((codes, own, contexts, left))
-            codes, counts = np.unique(codes & ((1 << CLASS_BITS * (n - 1)) - 1), return_counts=True)
-            counts = counts.astype(np.float64)
-        return KneserNey(tuple(reversed(levels)))
-
-    def probability(self, codes: np.ndarray) -> np.ndarray:
-        """Probability of the last class of each n-gram given the classes before it."""
-        result = np.full(len(codes), 1 / (1 << CLASS_BITS))
-        for n, (keys, own, contexts, left) in enumerate(self.levels, 1):
-            if not len(keys):
-                continue
-            wanted = codes & ((1 << CLASS_BITS * n) - 1)
-            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            above = np.minimum(np.searchsorted(contexts, wanted >> CLASS_BITS), len(contexts) - 1)
-            known = contexts[above] == wanted >> CLASS_BITS
-            mixed = np.where(keys[at] == wanted, own[at], 0) + left[above] * result
-            result = np.where(known, mixed, result)
-        return result
-
-
-@lru_cache(maxsize=1)
-def _log_table(packed: bytes) -> np.ndarray:
-    """Log-probability of every possible n-gram, looked up once per worker process."""
-    arrays = np.frombuffer(packed, np.int64).reshape(2, -1)
-    model = KneserNey.fit(arrays[0], arrays[1])
-    return np.log(model.probability(np.arange(1 << CLASS_BITS * ORDER))).astype(np.float32)
-
-
-def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Occurrences of each byte-class n-gram over all texts: columns code, n."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << CLASS_BITS * ORDER, np.int64)
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                totals += np.bincount(ngram_codes(part), minlength=len(totals))
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"code": found, "n": totals[found]})
-
-    partial = docs.select(F.col(text).alias("text")).mapInArrow(count, "code long, n long")
-    return partial.groupBy("code").agg(F.sum("n").alias("n"))
+def _log_perplexity(part: TextSlice, model: CharacterModel) -> np.ndarray:
+    """Per text, the mean negative log-probability of its characters (0 for no text)."""
+    codes, first = ngram_codes(part)
+    distinct, place = np.unique(codes, return_inverse=True)
+    logs = np.log(np.maximum(model.probability(distinct), RAREST))[place]
+    totals = np.concatenate([[0], np.cumsum(logs)])
+    return (totals[first[:-1]] - totals[first[1:]]) / np.maximum(np.diff(first), 1)
 
 
 METRICS = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,log_perplexity:double>"
 
 
-def text_metrics(text: Column, ngrams: list[tuple[int, int]]) -> Column:
-    """Struct of the counts that the rules use and the mean negative log-probability per byte (0 for no text)."""
-    packed = np.array(ngrams, np.int64).reshape(-1, 2).T.tobytes()
+def text_metrics(text: Column, model: Broadcast[CharacterModel]) -> Column:
+    """Struct of the counts that the rules use and the mean negative log-probability per character (0 for no text)."""
 
     @F.arrow_udf(METRICS)
     def measure(column: pa.Array) -> pa.Array:
-        table = _log_table(packed)
         found = []
         for part in text_slices(column):
             starts, ends, first = part.words()
             visible = ~IS_SPACE[part.data] & ((part.data & 0xC0) != 0x80)
-            logs = np.concatenate([[0], np.cumsum(table[ngram_codes(part)], dtype=np.float64)])
-            sizes = np.diff(part.offsets)
             found.append((
                 np.diff(first), _per_text(visible, part.offsets), _per_text(IS_SYMBOL[part.data], part.offsets),
                 _repeat_lines(part, starts), _repeat_words(part.hash_spans(starts, ends, False), first),
-                (logs[part.offsets[:-1]] - logs[part.offsets[1:]]) / np.maximum(sizes, 1)))
+                _log_perplexity(part, model.value)))
         names = [field.split(":")[0] for field in METRICS[7:-1].split(",")]
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 5 + [np.zeros(0)]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
@@ -215,10 +126,10 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     language of its own. Repeated rows are judged alike. An existing column named
     `quality` is replaced.
     """
-    ngrams = [(r.code, r.n) for r in count_ngrams(docs, text).collect()]  # at most 32**4 rows
+    model = docs.sparkSession.sparkContext.broadcast(CharacterModel.fit(docs, text))
     # The row travels in a struct, so that no column name can clash.
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "quality")).alias("row")
-    measured = docs.select(row, F.coalesce(F.col(lang), F.lit("")).alias("language"), text_metrics(F.col(text), ngrams).alias("quality"))
+    measured = docs.select(row, F.coalesce(F.col(lang), F.lit("")).alias("language"), text_metrics(F.col(text), model).alias("quality"))
     failed = (F.col("quality.n_words") < rules.min_words) | (
         100 * F.col("quality.n_repeat_words") > rules.max_repeated_percent * F.col("quality.n_words"))
     quartiles = stored(
