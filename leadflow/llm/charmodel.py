@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.llm.storage import written
-from leadflow.llm.wordhash import TextSlice, text_slices
+from leadflow.llm.wordhash import TextSlice, mix, text_slices
 
 ORDER = 4
 CHAR_BITS = 16
@@ -80,12 +80,23 @@ def ngram_codes(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return codes, first
 
 
+def equal_together(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal codes are neighbours, and where each run of equal codes begins in it.
+
+    Sorts hashes that carry their places in the low bits, which is much faster than sorting places by code.
+    """
+    places = np.uint64((1 << len(codes).bit_length()) - 1)
+    keys = (mix(codes) & ~places) | np.arange(len(codes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & places).astype(np.int64)
+    ordered = codes[order]
+    return order, np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(codes)])
+
+
 def _merged(codes: np.ndarray, n: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
     """One entry for each distinct n-gram: its occurrences, and the lowest and highest text hash."""
-    order = np.argsort(codes)
-    codes = codes[order]
-    begin = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
-    return codes[begin], np.add.reduceat(n[order], begin), np.minimum.reduceat(low[order], begin), np.maximum.reduceat(high[order], begin)
+    order, begin = equal_together(codes)
+    return codes[order[begin]], np.add.reduceat(n[order], begin), np.minimum.reduceat(low[order], begin), np.maximum.reduceat(high[order], begin)
 
 
 def count_ngrams(docs: DataFrame, text: str = "text") -> DataFrame:

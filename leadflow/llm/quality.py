@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.charmodel import CharacterModel, ngram_codes
+from leadflow.llm.charmodel import CharacterModel, equal_together, ngram_codes
 from leadflow.llm.storage import stored
 from leadflow.llm.wordhash import IS_SPACE, TextSlice, mix, text_slices
 
@@ -89,8 +89,9 @@ RAREST = 2.0**-14
 def _log_perplexity(part: TextSlice, model: CharacterModel) -> np.ndarray:
     """Per text, the mean negative log-probability of its characters (0 for no text)."""
     codes, first = ngram_codes(part)
-    distinct, place = np.unique(codes, return_inverse=True)
-    logs = np.log(np.maximum(model.probability(distinct), RAREST))[place]
+    order, begin = equal_together(codes)
+    logs = np.empty(len(codes))
+    logs[order] = np.repeat(np.log(np.maximum(model.probability(codes[order[begin]]), RAREST)), np.diff(begin, append=len(codes)))
     totals = np.concatenate([[0], np.cumsum(logs)])
     return (totals[first[:-1]] - totals[first[1:]]) / np.maximum(np.diff(first), 1)
 
@@ -133,8 +134,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     failed = (F.col("quality.n_words") < rules.min_words) | (
         100 * F.col("quality.n_repeat_words") > rules.max_repeated_percent * F.col("quality.n_words"))
     quartiles = stored(
-        measured.select("language", F.col("quality.log_perplexity").alias("x"), failed.alias("failed"))
-        .where(~F.col("failed")).groupBy("language")
+        # Failed texts become null instead of being filtered out, as a filter would measure every text once more.
+        measured.select("language", F.when(~failed, F.col("quality.log_perplexity")).alias("x")).groupBy("language")
         .agg(F.percentile_approx("x", [0.25, 0.5, 0.75], 1000).alias("q")))
     margin = F.greatest(F.lit(rules.min_margin), rules.band_width * (F.col("q")[2] - F.col("q")[0]))
     bands = quartiles.select("language", (F.col("q")[0] - margin).alias("low"), (F.col("q")[2] + margin).alias("high"))
