@@ -3,22 +3,23 @@
 Words are numbered by falling frequency and cut into classes of neighbours. A
 word's probability is that of its class times its own within the class, so one
 prediction costs two short softmaxes. Texts are read in windows; the state is carried from
-window to window, and gradients stop at a window's start.
+window to window, and gradients stop at a window's start. Training reads many texts side by
+side, each place going on with the next text where one ends, so windows stay full.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
 HIDDEN = 16
-WINDOW = 24
+WINDOW = 48
 #: Word 0 stands for every word outside the vocabulary, word 1 for the end of a text, which also precedes its first word.
 RARE, END = 0, 1
 
 
-def class_edges(counts: np.ndarray, classes: int = 24) -> np.ndarray:
+def class_edges(counts: np.ndarray, classes: int = 32) -> np.ndarray:
     """First word of each class, plus the total: word 0 alone, then shares of about equal summed square roots of the counts."""
     mass = np.cumsum(np.sqrt(counts[1:] + 1.0))
     inner = np.searchsorted(mass, mass[-1] * np.arange(1, classes) / classes) + 1
@@ -71,6 +72,7 @@ class Model:
         inputs, hidden = self.weights["inputs"], self.weights["hidden"]
         states = np.empty((words.shape[1], *state.shape), np.float32)
         for t in range(words.shape[1]):
+            state = state * (words[:, t] != END)[:, None]  # a text begins without a past
             given, own = inputs[words[:, t]], state @ hidden
             gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
             reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
@@ -119,7 +121,7 @@ class Model:
             to_inputs[t] = np.concatenate([to_reset, to_keep, fresh], 1)
             to_own = np.concatenate([to_reset, to_keep, fresh * reset], 1)
             gradients["hidden"] += state.T @ to_own
-            carried = carried * keep + to_own @ hidden.T
+            carried = (carried * keep + to_own @ hidden.T) * (words[:, t] != END)[:, None]
         order = np.argsort(words.T.ravel(), kind="stable")
         used, begin = np.unique(words.T.ravel()[order], return_index=True)
         gradients["inputs"][used] += np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], begin)
@@ -150,36 +152,55 @@ def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     return result
 
 
+def full_windows(texts: Iterable[np.ndarray], places: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Windows over any number of texts, `places` of them at a time: which places of the window before go on, their
+    words, the words before those, and which are real. Only after the last text has begun are windows not full."""
+    waiting, rest = iter(texts), [np.array([END])] * places
+    while True:
+        for k in range(len(rest)):
+            while len(rest[k]) <= WINDOW and (text := next(waiting, None)) is not None:
+                rest[k] = np.concatenate([rest[k], text])
+        lengths = np.array([min(len(words), WINDOW + 1) for words in rest])
+        live = np.flatnonzero(lengths > 1)
+        if not len(live):
+            return
+        cut = np.arange(lengths.max()) < lengths[live, None]
+        words = np.zeros(cut.shape, np.int64)
+        words[cut] = np.concatenate([rest[k][:WINDOW + 1] for k in live])
+        yield live, words[:, 1:], words[:, :-1], cut[:, 1:]
+        rest = [rest[k][WINDOW:] for k in live]
+
+
 class Trainer:
-    """Adam on batches of texts. Every window is learned from."""
+    """Adam over windows of many texts at once. Every window is learned from; only weights that a window uses are changed."""
 
-    def __init__(self, model: Model, rate: float = 0.01):
-        self.model, self.rate, self.turn, self.learned, self.updates = model, rate, 0, 0, 0
+    def __init__(self, model: Model, rate: float = 0.01, places: int = 160):
+        self.model, self.rate, self.places, self.learned = model, rate, places, 0
         self.mean = {k: np.zeros_like(w) for k, w in model.weights.items()}
         self.square = {k: np.zeros_like(w) for k, w in model.weights.items()}
 
-    def learn(self, texts: list[np.ndarray]) -> None:
-        texts = sorted(texts, key=len, reverse=True)
-        state = np.zeros((len(texts), HIDDEN), np.float32)
-        for live, words, before, real in _windows(texts):
-            gradients = {k: np.zeros_like(w) for k, w in self.model.weights.items()}
+    def learn(self, texts: Iterable[np.ndarray]) -> None:
+        """Learn from texts in the order given, each once."""
+        state = np.zeros((self.places, HIDDEN), np.float32)
+        gradients = {k: np.zeros_like(w) for k, w in self.model.weights.items()}
+        for live, words, before, real in full_windows(texts, self.places):
             steps: list = []
-            states, state = self.model.read(state[:live], before, steps)
+            states, state = self.model.read(state[live], before, steps)
             flat = states.transpose(1, 0, 2)
             _, back = self.model.log_likelihood(flat[real], words[real], gradients)
             above = np.zeros_like(flat)
             above[real] = back
             self.model.backward(steps, before, above.transpose(1, 0, 2), gradients)
-            self._update(gradients, int(real.sum()))
-        self.turn += 1
+            self._update(gradients, np.unique(before), int(real.sum()))
 
-    def _update(self, gradients: dict[str, np.ndarray], n: int) -> None:
+    def _update(self, gradients: dict[str, np.ndarray], read: np.ndarray, n: int) -> None:
+        """Change the weights by the gradients of n predictions, and set these back to zero."""
         self.learned += n
-        self.updates += 1
-        for name, gradient in gradients.items():
-            gradient /= n
-            self.mean[name] += 0.1 * (gradient - self.mean[name])
-            self.square[name] += 0.01 * (gradient * gradient - self.square[name])
-            self.model.weights[name] -= self.rate * self.mean[name] / (np.sqrt(self.square[name]) + 1e-4)
-            if name in ("words", "classes"):
-                np.clip(self.model.weights[name], -MAX_OUTPUT_WEIGHT, MAX_OUTPUT_WEIGHT, out=self.model.weights[name])
+        for name, w in self.model.weights.items():
+            rows = read if name == "inputs" else slice(None)
+            gradient = gradients[name][rows] / n
+            mean = self.mean[name][rows] * 0.9 + 0.1 * gradient
+            square = self.square[name][rows] * 0.99 + 0.01 * gradient * gradient
+            self.mean[name][rows], self.square[name][rows], gradients[name][rows] = mean, square, 0
+            changed = w[rows] - self.rate * mean / (np.sqrt(square) + 1e-6)
+            w[rows] = np.clip(changed, -MAX_OUTPUT_WEIGHT, MAX_OUTPUT_WEIGHT) if name in ("words", "classes") else changed

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,12 @@ END_WORD = 1
 #: At most so many of the most frequent words are sent to every task.
 SENT_WORDS = 1 << 18
 LEADING_BITS = 20
-VOCABULARY = 1024
-TEXTS_PER_STEP = 64
-#: A task with few texts goes over the last ones again until it has made so many steps in a round.
-LEAST_STEPS = 150
-KEPT_TEXTS = 1024
+VOCABULARY = 4096
+#: Training documents are read by tasks of at least about so many words. A corpus with fewer is learned in several passes.
+TASK_WORDS = 1_000_000
+MOST_PASSES = 64
+#: Weights of so many tasks are averaged at once, and then the averages.
+AVERAGED_TASKS = 256
 #: Sixteenths of the training documents that each round of averaging learns from.
 ROUNDS = ((0, 1), (1, 4), (4, 16))
 SCORE_BYTES = 6_000_000
@@ -126,46 +128,46 @@ class WordReader:
             at, end, open_ = at[~same] + 1, end[~same], open_[~same]
 
 
-def _learn_all(trainer: Trainer, texts: list[np.ndarray]) -> None:
-    """Learn from texts in batches of similar length, in mixed order."""
-    texts = sorted(texts, key=len)
-    starts = np.arange(0, len(texts), TEXTS_PER_STEP)
-    for start in np.random.default_rng(trainer.turn).permutation(starts).tolist():
-        trainer.learn(texts[start:start + TEXTS_PER_STEP])
+WEIGHTS_SCHEMA = "name string, learned long, data binary"
+
+
+def _average(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean of one kind of weights over tasks, by the number of words that each has learned from."""
+    total, sums = 0, 0.0
+    for batch in rows:
+        for name, learned, data in zip(*(batch.column(k).to_pylist() for k in ("name", "learned", "data"))):
+            total, sums = total + learned, sums + np.frombuffer(data, np.float32) * np.float64(learned)
+    yield pa.RecordBatch.from_pydict({"name": [name], "learned": [total], "data": [(sums / total).astype(np.float32).tobytes()]})
+
+
+def _numbered_texts(batches: Iterator[pa.RecordBatch], reader: WordReader) -> Iterator[np.ndarray]:
+    """Vocabulary numbers of each text's words and its end."""
+    for batch in batches:
+        for part in text_slices(batch.column(0), TRAIN_BYTES):
+            words, first = _text_words(part)
+            yield from np.split(reader.look_up(words)[1], first[1:-1])
 
 
 def train(docs: DataFrame, table: WordTable, share: Column, text: str = "text") -> Model:
     """Train on all documents in rounds. `share` is a number from 0 to 15 that deals documents to rounds."""
     edges = class_edges(table.vocabulary_counts)
     weights = initial_weights(table.vocabulary_counts, edges)
+    tasks = max(table.total // TASK_WORDS, 1)
+    passes = min(-(-TASK_WORDS // max(table.total, 1)), MOST_PASSES)
     for low, high in ROUNDS:
 
         def learn(batches: Iterator[pa.RecordBatch], weights: dict = weights) -> Iterator[pa.RecordBatch]:
             trainer = Trainer(Model({k: w.copy() for k, w in weights.items()}, edges))
-            reader, recent = table.reader(), []
-            for batch in batches:
-                for part in text_slices(batch.column(0), TRAIN_BYTES):
-                    words, first = _text_words(part)
-                    texts = np.split(reader.look_up(words)[1], first[1:-1])
-                    _learn_all(trainer, texts)
-                    recent = (recent + texts)[-KEPT_TEXTS:]
-            while recent and trainer.updates < LEAST_STEPS:
-                _learn_all(trainer, recent)
+            texts = _numbered_texts(batches, table.reader())
+            trainer.learn(texts if passes == 1 else chain.from_iterable(repeat(list(texts), passes)))  # a list of at most TASK_WORDS words
             if trainer.learned:
                 for name, w in trainer.model.weights.items():
                     yield pa.RecordBatch.from_pydict({"name": [name], "learned": [trainer.learned], "data": [w.tobytes()]})
 
-        def average(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, sums = 0, None
-            for batch in rows:
-                for name, learned, data in zip(*(c.to_pylist() for c in batch.columns)):
-                    values = np.frombuffer(data, np.float32) * np.float64(learned)
-                    total, sums = total + learned, values if sums is None else sums + values
-            yield pa.RecordBatch.from_pydict({"name": [name], "learned": [total], "data": [(sums / total).astype(np.float32).tobytes()]})
-
-        schema = "name string, learned long, data binary"
-        trained = docs.where(share.between(low, high - 1)).select(F.col(text).alias("text")).mapInArrow(learn, schema)
-        for row in trained.groupBy("name").applyInArrow(average, schema).collect():  # six rows of fixed size
+        trained = docs.where(share.between(low, high - 1)).select(F.col(text).alias("text")).coalesce(tasks).mapInArrow(learn, WEIGHTS_SCHEMA)
+        some = trained.withColumn("some", F.floor(F.spark_partition_id() / AVERAGED_TASKS)).groupBy("name", "some")
+        averages = some.applyInArrow(_average, WEIGHTS_SCHEMA).groupBy("name").applyInArrow(_average, WEIGHTS_SCHEMA)
+        for row in averages.collect():  # six rows of fixed size
             weights = weights | {row.name: np.frombuffer(row.data, np.float32).reshape(weights[row.name].shape)}
     return Model(weights, edges)
 

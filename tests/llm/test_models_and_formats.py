@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadflow.llm.chat import conversation_digests, escape, format_turn, format_turns, read_turns, text_part, unescape
-from leadflow.llm.gru import Model, Trainer, class_edges, initial_weights
+from leadflow.llm.gru import END, HIDDEN, WINDOW, Model, Trainer, class_edges, full_windows, initial_weights, score
 from leadflow.llm.htmltext import page_text
 from leadflow.llm.likelihood import score_documents
 from leadflow.llm.packing import SequenceLimits, pack_documents
@@ -94,6 +94,77 @@ def test_scores_match_counts_and_beat_word_frequencies_on_held_out_documents(spa
     assert sum(r.score for r in unseen) > 0.9 * sum(r.base_score for r in unseen)
 
 
+def small_model(seed=1):
+    """A model with random output weights, so that every gradient differs from zero."""
+    counts, random_ = np.arange(60, 10, -1), np.random.default_rng(seed)
+    edges = class_edges(counts, 5)
+    weights = initial_weights(counts, edges)
+    return Model({k: (w + random_.normal(0, 0.3, w.shape)).astype(np.float64) for k, w in weights.items()}, edges), random_
+
+
+def plain_score(model, text):
+    """Log-probability of one text, word by word, with a full softmax over classes and over each class."""
+    w, size, state, total = model.weights, HIDDEN, np.zeros(HIDDEN), 0.0
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    share = lambda x, k: x[k] - np.log(np.exp(x).sum())
+    for before, word in zip([END, *text], text):
+        given, own = w["inputs"][before], state @ w["hidden"]
+        reset, keep = sigmoid(given[:size] + own[:size]), sigmoid(given[size:2 * size] + own[size:2 * size])
+        new = np.tanh(given[2 * size:] + reset * own[2 * size:])
+        state = keep * state + (1 - keep) * new
+        k = int(np.searchsorted(model.edges, word, side="right")) - 1
+        inside = slice(model.edges[k], model.edges[k + 1])
+        total += share(state @ w["classes"] + w["class_bias"], k)
+        total += share(state @ w["words"][:, inside] + w["word_bias"][inside], word - inside.start)
+    return total
+
+
+def test_whole_texts_score_as_word_by_word():
+    model, random_ = small_model()
+    texts = [np.append(random_.integers(2, 50, n), END) for n in (0, 1, WINDOW - 1, WINDOW, 400)]
+    assert np.allclose(score(model, texts), [plain_score(model, t) for t in texts], rtol=1e-4)
+
+
+def test_gradients_match_small_changes_of_the_weights():
+    model, random_ = small_model()
+    words = random_.integers(0, 50, (3, 9))
+    words[:, 0], words[1, 4] = END, END  # one text ends within the window
+    before, wanted = words[:, :-1], words[:, 1:]
+
+    def loss():
+        states, _ = model.read(np.zeros((3, HIDDEN)), before)
+        return -model.log_likelihood(states.transpose(1, 0, 2).reshape(-1, HIDDEN).astype(np.float64), wanted.ravel())[0].sum()
+
+    steps, gradients = [], {k: np.zeros_like(w) for k, w in model.weights.items()}
+    states, _ = model.read(np.zeros((3, HIDDEN)), before, steps)
+    _, back = model.log_likelihood(states.transpose(1, 0, 2).reshape(-1, HIDDEN), wanted.ravel(), gradients)
+    model.backward(steps, before, back.reshape(3, 8, HIDDEN).transpose(1, 0, 2), gradients)
+    for name, w in model.weights.items():
+        direction = random_.normal(0, 1, w.shape)
+        w += 1e-3 * direction
+        above = loss()
+        w -= 2e-3 * direction
+        below = loss()
+        w += 1e-3 * direction
+        assert np.isclose((above - below) / 2e-3, (gradients[name] * direction).sum(), rtol=0.01, atol=0.02), name
+
+
+def test_windows_hold_every_text_once_and_stay_full():
+    random_ = np.random.default_rng(1)
+    texts = [np.append(random_.integers(2, 50, n), END) for n in (0, 1, 23, 24, 25, 47, 48, 49, 700, 3000, *[90] * 200)]
+    streams, at, sizes = [[END] for _ in range(4)], np.arange(4), []
+    for live, words, before, real in full_windows(texts, 4):
+        at = at[live]
+        for k, row, previous, kept in zip(at, words, before, real):
+            assert streams[k][-1] == previous[0]
+            streams[k] += row[kept].tolist()
+        sizes.append(int(real.sum()))
+    assert sum(sizes) == sum(map(len, texts))
+    ends = lambda words: [tuple(t) for t in np.split(np.array(words), np.flatnonzero(np.array(words) == END) + 1)[:-1]]
+    assert sorted(t for s in streams for t in ends(s[1:])) == sorted(tuple(t) for t in texts)
+    assert sizes[:80] == [4 * WINDOW] * 80
+
+
 def test_every_word_is_learned_from():
     counts = np.full(50, 10)
     edges, random_ = class_edges(counts, 5), np.random.default_rng(1)
