@@ -9,7 +9,9 @@ side, each place going on with the next text where one ends, so windows stay ful
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 
 import numpy as np
 
@@ -19,6 +21,13 @@ WINDOW = 48
 RARE, END = 0, 1
 
 
+def use_one_thread() -> None:
+    """Keep numpy's matrix products in the calling thread. Those of this model are too small to gain from more, which
+    would only take the cores of other tasks. Where numpy brings no OpenBLAS of its own, nothing changes."""
+    for library in Path(np.__file__).parents[1].glob("numpy.libs/libscipy_openblas64_*"):
+        ctypes.CDLL(str(library)).scipy_openblas_set_num_threads64_(1)
+
+
 def class_edges(counts: np.ndarray, classes: int = 32) -> np.ndarray:
     """First word of each class, plus the total: word 0 alone, then shares of about equal summed square roots of the counts."""
     mass = np.cumsum(np.sqrt(counts[1:] + 1.0))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.llm.gru import END, RARE, Model, Trainer, class_edges, initial_weights, score
+from leadflow.llm.gru import END, RARE, Model, Trainer, class_edges, initial_weights, score, use_one_thread
 from leadflow.llm.storage import stored
 from leadflow.llm.wordhash import TextSlice, text_slices
 
@@ -32,6 +32,8 @@ VOCABULARY = 4096
 #: Training documents are read by tasks of at least about so many words. A corpus with fewer is learned in several passes.
 TASK_WORDS = 1_000_000
 MOST_PASSES = 64
+#: A longer text is learned in stretches of so many words, side by side, as if each were a text. Scores are of whole texts.
+STRETCH_WORDS = 4096
 #: Weights of so many tasks are averaged at once, and then the averages.
 AVERAGED_TASKS = 256
 #: Sixteenths of the training documents that each round of averaging learns from.
@@ -141,11 +143,14 @@ def _average(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _numbered_texts(batches: Iterator[pa.RecordBatch], reader: WordReader) -> Iterator[np.ndarray]:
-    """Vocabulary numbers of each text's words and its end."""
+    """Vocabulary numbers of the words of each text, or of each stretch of a long one, with an end."""
     for batch in batches:
         for part in text_slices(batch.column(0), TRAIN_BYTES):
             words, first = _text_words(part)
-            yield from np.split(reader.look_up(words)[1], first[1:-1])
+            for text in np.split(reader.look_up(words)[1], first[1:-1]):
+                for start in range(0, len(text), STRETCH_WORDS):
+                    stretch = text[start:start + STRETCH_WORDS]
+                    yield stretch if stretch[-1] == END else np.append(stretch, END)
 
 
 def train(docs: DataFrame, table: WordTable, share: Column, text: str = "text") -> Model:
@@ -157,6 +162,7 @@ def train(docs: DataFrame, table: WordTable, share: Column, text: str = "text")
     for low, high in ROUNDS:
 
         def learn(batches: Iterator[pa.RecordBatch], weights: dict = weights) -> Iterator[pa.RecordBatch]:
+            use_one_thread()
             trainer = Trainer(Model({k: w.copy() for k, w in weights.items()}, edges))
             texts = _numbered_texts(batches, table.reader())
             trainer.learn(texts if passes == 1 else chain.from_iterable(repeat(list(texts), passes)))  # a list of at most TASK_WORDS words
@@ -187,6 +193,7 @@ def score_documents(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     edges, weights = model.edges, model.weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_one_thread()
         scorer, reader = Model(weights, edges), table.reader()
         for batch in batches:
             for part in text_slices(batch.column(2), SCORE_BYTES):
