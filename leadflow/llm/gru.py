@@ -74,66 +74,81 @@ def _softmax(x: np.ndarray, at: np.ndarray, gradient: bool) -> tuple[np.ndarray,
 class Model:
     def __init__(self, weights: dict[str, np.ndarray], edges: np.ndarray):
         self.weights, self.edges = weights, edges
-        self.class_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+        self.class_of = np.repeat(np.arange(len(edges) - 1, dtype=np.int16), np.diff(edges))
 
     def read(self, state: np.ndarray, words: np.ndarray, steps: list | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """States after each column of words, and the last one. `steps` gathers what backpropagation needs."""
-        inputs, hidden = self.weights["inputs"], self.weights["hidden"]
-        states = np.empty((words.shape[1], *state.shape), np.float32)
-        for t in range(words.shape[1]):
-            state = state * (words[:, t] != END)[:, None]  # a text begins without a past
-            given, own = inputs[words[:, t]], state @ hidden
-            gates = _sigmoid(given[:, :2 * HIDDEN] + own[:, :2 * HIDDEN])
-            reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = reset * own[:, 2 * HIDDEN:]
-            new += given[:, 2 * HIDDEN:]
+        """States after each column of words, and the last one. `steps` gathers what backpropagation needs.
+
+        Inside, texts are the last axis, so that each gate is one block of memory.
+        """
+        hidden, goes_on = np.ascontiguousarray(self.weights["hidden"].T), (words.T != END).astype(np.float32)
+        gates = np.ascontiguousarray(self.weights["inputs"][words.T].transpose(0, 2, 1))
+        states, past, inner = np.empty((len(gates), HIDDEN, len(words)), np.float32), [], []
+        state = state.T
+        for t, (reset_keep, new) in enumerate(zip(gates[:, :2 * HIDDEN], gates[:, 2 * HIDDEN:])):
+            before = state * goes_on[t]  # a text begins without a past
+            own = hidden @ before
+            reset_keep += own[:2 * HIDDEN]
+            _sigmoid(reset_keep)
+            new += reset_keep[:HIDDEN] * own[2 * HIDDEN:]
             np.tanh(new, out=new)
             if steps is not None:
-                steps.append((state, reset, keep, new, own[:, 2 * HIDDEN:]))
-            state = np.subtract(state, new, out=states[t])
-            state *= keep
+                past.append(before)
+                inner.append(own[2 * HIDDEN:])
+            state = np.subtract(before, new, out=states[t])
+            state *= reset_keep[HIDDEN:]
             state += new
-        return states, state
+        if steps is not None:
+            steps.extend((np.stack(past), gates, np.stack(inner)))
+        return states.transpose(0, 2, 1), state.T
 
     def log_likelihood(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each target given its state. With `gradients`, adds the output
         weights' gradients of the summed loss and also returns the states'."""
-        w, wanted = self.weights, self.class_of[targets]
-        learning, back = gradients is not None, None
+        w, wanted, learning = self.weights, self.class_of[targets], gradients is not None
+        order = np.argsort(wanted, kind="stable")
+        states, targets, wanted = states[order], targets[order], wanted[order]
+        cuts = np.searchsorted(wanted, np.arange(len(self.edges)))
         result, error = _softmax(states @ w["classes"] + w["class_bias"], wanted, learning)
         if learning:
             gradients["classes"] += states.T @ error
             gradients["class_bias"] += error.sum(0)
             back = error @ w["classes"].T
-        order = np.argsort(wanted, kind="stable")
-        cuts = np.searchsorted(wanted[order], np.arange(len(self.edges)))
         for k in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.edges) > 1)):
-            rows, span = order[cuts[k]:cuts[k + 1]], slice(self.edges[k], self.edges[k + 1])
+            rows, span = slice(cuts[k], cuts[k + 1]), slice(self.edges[k], self.edges[k + 1])
             inside, error = _softmax(states[rows] @ w["words"][:, span] + w["word_bias"][span], targets[rows] - span.start, learning)
             result[rows] += inside
             if learning:
                 gradients["words"][:, span] += states[rows].T @ error
                 gradients["word_bias"][span] += error.sum(0)
                 back[rows] += error @ w["words"][:, span].T
-        return result, back
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return result[place], back[place] if learning else None
 
     def backward(self, steps: list, words: np.ndarray, above: np.ndarray, gradients: dict) -> None:
         """Add the recurrent weights' gradients, given those of the states after each step."""
-        hidden, carried = self.weights["hidden"], np.zeros_like(steps[0][0])
-        to_inputs = np.empty((len(steps), len(words), 3 * HIDDEN), np.float32)
-        for t in range(len(steps) - 1, -1, -1):
-            state, reset, keep, new, own = steps[t]
-            carried = carried + above[t]
-            fresh = carried * (1 - keep) * (1 - new * new)
-            to_reset = fresh * own * reset * (1 - reset)
-            to_keep = carried * (state - new) * keep * (1 - keep)
-            to_inputs[t] = np.concatenate([to_reset, to_keep, fresh], 1)
-            to_own = np.concatenate([to_reset, to_keep, fresh * reset], 1)
-            gradients["hidden"] += state.T @ to_own
-            carried = (carried * keep + to_own @ hidden.T) * (words[:, t] != END)[:, None]
-        order = np.argsort(words.T.ravel(), kind="stable")
-        used, begin = np.unique(words.T.ravel()[order], return_index=True)
-        gradients["inputs"][used] += np.add.reduceat(to_inputs.reshape(-1, 3 * HIDDEN)[order], begin)
+        past, gates, inner = steps
+        reset, keep, new = gates[:, :HIDDEN], gates[:, HIDDEN:2 * HIDDEN], gates[:, 2 * HIDDEN:]
+        hidden, goes_on = self.weights["hidden"], (words.T != END).astype(np.float32)
+        # How far each gate's sum moves the state; times the state's gradient, this is the sum's.
+        to_new = (1 - keep) * (1 - new * new)
+        to_own = np.stack([to_new * inner * reset * (1 - reset), (past - new) * keep * (1 - keep), to_new * reset], 1)
+        reached = np.ascontiguousarray(above.transpose(0, 2, 1))
+        carried = np.zeros_like(reached[0])
+        for t in range(len(reached) - 1, -1, -1):
+            reached[t] += carried
+            to_own[t] *= reached[t]
+            carried = hidden @ to_own[t].reshape(3 * HIDDEN, -1)
+            carried += reached[t] * keep[t]
+            carried *= goes_on[t]
+        to_own = to_own.reshape(gates.shape)
+        gradients["hidden"] += np.matmul(past, to_own.transpose(0, 2, 1)).sum(0)
+        to_own[:, 2 * HIDDEN:] = to_new * reached
+        read = words.T.ravel()
+        order = np.argsort(read, kind="stable")
+        used, begin = np.unique(read[order], return_index=True)
+        gradients["inputs"][used] += np.add.reduceat(to_own.transpose(0, 2, 1).reshape(-1, 3 * HIDDEN)[order], begin)
 
 
 def _windows(texts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -148,16 +163,16 @@ def _windows(texts: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield live, words[:, 1:], words[:, :-1], real
 
 
-def score(model: Model, texts: list[np.ndarray]) -> np.ndarray:
-    """Natural log-probability of each whole text, given as word numbers."""
-    order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
-    totals, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-    for live, words, before, real in _windows([texts[k] for k in order]):
-        states, state = model.read(state[:live], before)
-        logs, _ = model.log_likelihood(states.transpose(1, 0, 2)[real], words[real])
-        totals[:live] += np.bincount(np.nonzero(real)[0], logs, minlength=live)
-    result = np.empty(len(texts))
-    result[order] = totals
+def score(model: Model, texts: list[np.ndarray], together: int = 384) -> np.ndarray:
+    """Natural log-probability of each whole text, given as word numbers. Texts of similar length are read together,
+    few enough for a window's arrays to stay in the processor's cache."""
+    order, result = np.argsort([-len(t) for t in texts], kind="stable"), np.zeros(len(texts))
+    for group in np.split(order, range(together, len(order), together)):
+        state = np.zeros((len(group), HIDDEN), np.float32)
+        for live, words, before, real in _windows([texts[k] for k in group]):
+            states, state = model.read(state[:live], before)
+            logs, _ = model.log_likelihood(states.transpose(1, 0, 2)[real], words[real])
+            result[group[:live]] += np.bincount(np.nonzero(real)[0], logs, minlength=live)
     return result
 
 
