@@ -19,7 +19,7 @@ from leadflow.sources.tables import Inputs
 
 class FunnelModel:
     # Outputs that later outputs read, and that a caller may supply from storage.
-    STORABLE = ("leads", "google_campaign_daily", "meta_metrics", "cost_per_scheduled_visit")
+    STORABLE = ("leads", "google_campaign_daily", "meta_metrics")
 
     def __init__(self, inputs: Inputs, rules: FunnelRules = DEFAULT_RULES,
                  stored: dict[str, DataFrame] | None = None):
@@ -214,13 +214,11 @@ class FunnelModel:
 
     @cached_property
     def cost_per_scheduled_visit(self) -> DataFrame:
-        if "cost_per_scheduled_visit" in self._stored:
-            return self._stored["cost_per_scheduled_visit"]
         return reports.cost_per_scheduled_visit(self.leads, self.channel_cost_fixed, self.rules)
 
     @cached_property
     def sales_rep_monthly(self) -> DataFrame:
-        return reports.sales_rep_monthly(self.leads, self.sales_rep_lookup, self.cost_per_scheduled_visit, self.rules)
+        return reports.sales_rep_monthly(self.leads, self.sales_rep_lookup, self.channel_cost_fixed, self.rules)
 
     @cached_property
     def top_sales_reps_monthly(self) -> DataFrame:

@@ -87,8 +87,8 @@ def full_refresh(spark: SparkSession, inputs: Inputs, root: str) -> DataFrame:
     model = _store(run, model, "leads", "google_campaign_daily", "meta_metrics")
     for name in ENTITY_OUTPUTS + ["google_geo_metrics", "ad_cost_daily", "ad_cost_by_channel"] + CRM_MARTS:
         _write(run, model, name)
-    model = _store(run, model, "cost_per_scheduled_visit")
-    _write(run, model, "sales_rep_monthly")
+    for name in ("cost_per_scheduled_visit", "sales_rep_monthly"):
+        _write(run, model, name)
     staged = row_counts(views).collect()  # seven rows; an unreadable value stops the run before it is published
     run.commit()
     return spark.createDataFrame(staged, "table_name string, row_count long").unionByName(run.row_counts())

@@ -136,13 +136,15 @@ def cost_per_scheduled_visit(lead_table: DataFrame, channel_cost_fixed: DataFram
     )
 
 
-def sales_rep_monthly(lead_table: DataFrame, rep_lookup: DataFrame, cpl: DataFrame,
+def sales_rep_monthly(lead_table: DataFrame, rep_lookup: DataFrame, channel_cost_fixed: DataFrame,
                       rules: FunnelRules = DEFAULT_RULES) -> DataFrame:
-    """Per rep id and event month: visits, completed visits, wins, won amount and the month's CPL.
+    """Per rep id and event month: visits, completed visits, wins, won amount and the month's cost per scheduled visit.
 
     The groups of one aggregation over the tagged visit and win rows are
     exactly the distinct (rep, month) pairs of the three facts. Pairs with a
-    NULL rep or month keep their row with zero counts.
+    NULL rep or month keep their row with zero counts. The month's scheduled
+    visits are the sum over its reps, so the leads are read once; the window
+    holds one month's reps at a time, a set bounded by the sales team.
     """
     rows = _event_rows(lead_table, rules, ["comercial_id"], steps_only=True)
     spine = rows.groupBy("comercial_id", F.col("month").alias("date_month")).agg(
@@ -157,8 +159,9 @@ def sales_rep_monthly(lead_table: DataFrame, rep_lookup: DataFrame, cpl: DataFra
         return F.when(known, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("long")
 
     names = rep_lookup.select("comercial_id", "comercial_name")
-    month_cpl = cpl.select(F.col("month").alias("date_month"), "cpl_visita_agendada")
-    out = spine.join(names, "comercial_id", "left").join(month_cpl, "date_month", "left")
+    cost = monthly_cost(channel_cost_fixed).withColumnRenamed("month", "date_month")
+    spine = spine.withColumn("month_visits", F.sum("s").over(Window.partitionBy("date_month")))
+    out = spine.join(names, "comercial_id", "left").join(cost, "date_month", "left")
     return out.select(
         "comercial_name",
         "comercial_id",
@@ -167,7 +170,7 @@ def sales_rep_monthly(lead_table: DataFrame, rep_lookup: DataFrame, cpl: DataFra
         z("c").alias("total_visitas_efectivas"),
         z("w").alias("total_ganados"),
         F.when(known, F.coalesce(from_fixed("a"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("total_amount"),
-        F.coalesce(F.col("cpl_visita_agendada"), F.lit(0.0)).alias("cpl_visita_agendada"),
+        safe_ratio(from_fixed("_cost_fixed"), "month_visits").alias("cpl_visita_agendada"),
     )
 
 
