@@ -13,6 +13,8 @@ from leadflow.rules import DEFAULT_RULES, FunnelRules
 
 #: Days before a day that tell what is usual.
 USUAL_DAYS = 28
+#: One task pairs up campaigns of places and days that have about so many pairs together.
+PAIRS_PER_TASK = 500_000
 
 
 def unusual_ad_spend(daily_cost: DataFrame) -> DataFrame:
@@ -58,11 +60,15 @@ def campaign_place_overlap(google_geo_stats: DataFrame, rules: FunnelRules = DEF
     """Pairs of campaigns that pay for the same places on the same days, with what both paid there.
 
     Stats are added up per campaign, place and day first, so a campaign with very many rows meets
-    the others once per place and day. The pairs are bounded by the campaigns.
+    the others once per place and day. The pairs grow faster than the stats, so they are counted
+    first and dealt to as many tasks as they need.
     """
     place = extract_after("segments_geo_target_most_specific_location", rules.geo_target_prefix)
     paid = google_geo_stats.select("segments_date", place.alias("place"), "campaign_id", "metrics_cost_micros").where("place IS NOT NULL")
     paid = paid.groupBy("segments_date", "place", "campaign_id").agg(F.sum("metrics_cost_micros").alias("micros")).where("micros > 0")
+    campaigns = paid.groupBy("segments_date", "place").agg(F.count("*").cast("double").alias("n"))
+    n_pairs = campaigns.agg(F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0.0))).first()[0]
+    paid = paid.repartition(int(n_pairs / PAIRS_PER_TASK) + 1, "segments_date", "place")
     other = paid.withColumnsRenamed({"campaign_id": "other_id", "micros": "other_micros"})
     both = paid.join(other, ["segments_date", "place"]).where("campaign_id < other_id")
     pairs = both.groupBy("campaign_id", "other_id").agg(

@@ -102,6 +102,16 @@ def test_campaigns_in_the_same_places(spark):
     assert rows(campaign_place_overlap(frame)) == Counter([("7", "10", 1, 1, 4.0, 1.0)])
 
 
+def test_pairs_of_campaigns_are_dealt_to_as_many_tasks_as_they_need(spark, monkeypatch, capsys):
+    monkeypatch.setattr("leadflow.plans.ad_watch.PAIRS_PER_TASK", 100)
+    frame = spark.range(21 * 5).selectExpr("id % 21 AS campaign_id", "date_add(date'2024-01-01', CAST(id / 21 AS INT)) AS segments_date",
+                                           "'geoTargetConstants/1' AS segments_geo_target_most_specific_location", "1000000L AS metrics_cost_micros")
+    overlap = campaign_place_overlap(frame)
+    overlap.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out  # 5 days with 210 pairs each
+    assert rows(overlap) == Counter((str(a), str(b), 5, 1, 5.0, 5.0) for b in range(21) for a in range(b))
+
+
 def test_late_changes_correct_stall_reports(spark, tmp_path):
     """A second delivery fills a gap, ends a stall and moves the log's time on."""
     incoming, root = tmp_path / "incoming", str(tmp_path / "store")
