@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,7 +15,7 @@ from leadflow.llm.jaccard import near_duplicates
 from leadflow.llm.likelihood import score_documents
 from leadflow.llm.linededup import LineIndex, drop_repeated_lines
 from leadflow.llm.packing import pack_documents
-from leadflow.llm.passages import repeated_passages
+from leadflow.llm.passages import PassageRules, repeated_passages, shared_passages
 from leadflow.llm.quality import judge_documents
 from leadflow.llm.secretscan import find_secrets, labelled_strings, train_ratios
 
@@ -102,3 +103,10 @@ def test_passages_quoted_in_parts_by_earlier_documents(spark, cuts):
         later.add(len(rows) - 1)
     found = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found <= later and len(found) >= 95
+
+
+def test_passage_with_a_rewritten_clause_is_one_passage():
+    mine = np.arange(100, 186, dtype=np.uint64)
+    other = mine.copy()
+    other[38:49] += np.uint64(1000)
+    assert list(shared_passages(mine, other, [(0, 86)], PassageRules())) == [(0, 86, 75 / 97)]
